@@ -141,3 +141,14 @@ def test_name_match_fans_out_namesakes(spark):
                                     "season int, full_name string, adp double")
     out = sorted(r["player_id"] for r in match_by_name(entries, xw).collect())
     assert out == ["1", "2"]
+
+
+def test_global_sort_rank_matches_window_rank(spark):
+    rows = [(g, f"p{i:03d}", float(i % 17), None if i % 11 == 0 else i % 3)
+            for g in ("A", "B", None) for i in range(60)]
+    rows += [("HOT", f"h{i:05d}", float(i % 101), i % 5) for i in range(5000)]
+    df = spark.createDataFrame(rows, "g string, player_id string, vor double, tier int").repartition(9)
+    order = boards.positional_order_cols()
+    a = boards.rank_within(df, ["g"], order, rank_col="r")
+    b = boards.rank_by_global_sort(df, ["g"], order, rank_col="r")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

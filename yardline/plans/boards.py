@@ -74,7 +74,8 @@ def attach_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def positional_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valued players listed position by position, best tier and value first."""
     valued = season_vor_for(Landed(spark, data_dir))
-    ranked = ops.rank_within(valued, ["season", "position"], ops.positional_order_cols(), rank_col="pos_rank")
+    ranked = ops.rank_by_global_sort(valued, ["season", "position"], ops.positional_order_cols(),
+                                     rank_col="pos_rank")
     return ranked.select("season", "position", "pos_rank", "player_id", "tier", "vor")
 
 
@@ -92,7 +93,11 @@ def weekly_values(projections: DataFrame, teams: int = DEFAULT_TEAMS) -> DataFra
 
 
 def weekly_board_rows(projections: DataFrame, limit: int | None = None) -> DataFrame:
+    """Ranked weekly boards: a per-group limit keeps the top rows; no limit ranks all rows
+    with a global sort so a large week is spread over many tasks."""
     valued = weekly_values(projections)
+    if limit is None:
+        return ops.rank_by_global_sort(valued, ["season", "week"], ops.weekly_order())
     return ops.rank_within(valued, ["season", "week"], ops.weekly_order(), limit=limit)
 
 
