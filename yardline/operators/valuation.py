@@ -41,8 +41,8 @@ def normalize_starters(starters: Mapping[str, int] | None) -> dict[str, int]:
 
 
 def replacement_level(df: DataFrame, starters: Mapping[str, int] | None = None,
-                      teams: int = DEFAULT_TEAMS, *, by: Sequence[str] = ("season",),
-                      points_col: str = POINTS) -> DataFrame:
+                      teams: int | str = DEFAULT_TEAMS, *, by: Sequence[str] = ("season",),
+                      points_col: str = POINTS, max_teams: int | None = None) -> DataFrame:
     """Replacement points per ``by`` group and settings position.
 
     With k = starters x teams: the (k+1)-th largest points of the pool (equal
@@ -50,27 +50,38 @@ def replacement_level(df: DataFrame, starters: Mapping[str, int] | None = None,
     players; null if it is empty, the row still present. Positions compare
     exactly: the data is not upper-cased. Rows with null points are not in
     the pool.
+
+    ``teams`` may name a column holding the league size (then it must also be
+    one of ``by``, and ``max_teams`` bounds it), so several league sizes are
+    valued in one pass.
     """
     settings = normalize_starters(starters)
-    if teams <= 0:
-        raise ValueError("teams must be positive")
     by = list(by)
-    k_by_pos = {pos: n * teams for pos, n in settings.items()}
-    max_bound = max(k_by_pos.values(), default=0) + 1
-    k_col = F.create_map(*[x for pos, k in k_by_pos.items() for x in (F.lit(pos), F.lit(k))])
-
-    pool = df.where(F.col(points_col).isNotNull() & F.col("position").isin(list(k_by_pos)))
+    starters_col = F.create_map(*[x for pos, n in settings.items() for x in (F.lit(pos), F.lit(n))])
+    if isinstance(teams, str):
+        if teams not in by or not max_teams or max_teams <= 0:
+            raise ValueError("a league-size column must be grouped on and bounded by max_teams")
+        k_col = starters_col[F.col("position")] * F.col(teams)
+        max_bound = max(settings.values(), default=0) * max_teams + 1
+    else:
+        if teams <= 0:
+            raise ValueError("teams must be positive")
+        k_col = starters_col[F.col("position")] * F.lit(teams)
+        max_bound = max(settings.values(), default=0) * teams + 1
+
+
+    pool = df.where(F.col(points_col).isNotNull() & F.col("position").isin(list(settings)))
     rank = F.row_number().over(
         Window.partitionBy(*by, "position").orderBy(F.col(points_col).desc()))
     top = (pool.select(*by, "position", points_col, rank.alias("rn"))
            .where(F.col("rn") <= F.lit(max_bound))
-           .where(F.col("rn") <= k_col[F.col("position")] + 1))
+           .where(F.col("rn") <= k_col + 1))
     # The (k+1)-th largest is the smallest of the top k+1; a short pool keeps
     # all its rows, so the same minimum is its overall minimum.
     level = top.groupBy(*by, "position").agg(F.min(points_col).cast("double").alias("replacement_pts"))
 
     groups = df.select(*by).distinct().select(
-        *by, F.explode(F.array(*[F.lit(p) for p in k_by_pos])).alias("position"))
+        *by, F.explode(F.array(*[F.lit(p) for p in settings])).alias("position"))
     return groups.join(level, [*by, "position"], "left")
 
 
@@ -134,9 +145,9 @@ def tier_fixed(df: DataFrame, q: float = 20) -> DataFrame:
 
 
 def compute_vor(df: DataFrame, starters: Mapping[str, int] | None = None,
-                teams: int = DEFAULT_TEAMS, *, tier_method: str = "quantile",
+                teams: int | str = DEFAULT_TEAMS, *, tier_method: str = "quantile",
                 q: float | None = None, by: Sequence[str] = ("season",),
-                points_col: str = POINTS) -> DataFrame:
+                points_col: str = POINTS, max_teams: int | None = None) -> DataFrame:
     """Replacement level, VOR and tier for every row of ``df`` (needs ``position``).
 
     ``tier_method`` is ``quantile`` (q defaults to 0.2) or ``fixed`` (q is a
@@ -144,7 +155,7 @@ def compute_vor(df: DataFrame, starters: Mapping[str, int] | None = None,
     """
     if tier_method not in ("quantile", "fixed"):
         raise ValueError(f"unknown tier method {tier_method!r}")
-    rep = replacement_level(df, starters, teams, by=by, points_col=points_col)
+    rep = replacement_level(df, starters, teams, by=by, points_col=points_col, max_teams=max_teams)
     valued = value_over_replacement(df, rep, by=by, points_col=points_col)
     if tier_method == "quantile":
         return tier_quantile(valued, DEFAULT_TIER_Q if q is None else q, by=by)

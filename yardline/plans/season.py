@@ -63,21 +63,18 @@ def vor_league_size_sweep(spark: SparkSession, data_dir: str,
                           team_counts: Sequence[int] = (8, 10, 12, 14)) -> DataFrame:
     """Replacement level, VOR and tier for several league sizes in one job.
 
-    Totals and positions are computed once and shared by every league size;
-    each size only adds its own small replacement table and tiering.
+    Each player-season is repeated once per league size and the size becomes
+    part of every ranking pool, so all sizes share one scan, one aggregation
+    and one set of small replacement and tier tables.
     """
     landed = Landed(spark, data_dir)
     totals = season_totals_for(landed)
-    crosswalk = build_crosswalk(landed.roster_seasons)
-    positioned = attach_position(totals, crosswalk)
-    frames = []
-    for teams in team_counts:
-        valued = compute_vor(positioned, DEFAULT_STARTERS, teams, by=("season",))
-        frames.append(valued.select(F.lit(teams).cast("int").alias("teams"), *VOR_COLUMNS))
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    positioned = attach_position(totals, build_crosswalk(landed.roster_seasons))
+    sizes = sorted({int(t) for t in team_counts})
+    per_size = positioned.select("*", F.explode(F.array(*[F.lit(t) for t in sizes])).alias("teams"))
+    valued = compute_vor(per_size, DEFAULT_STARTERS, "teams", by=("teams", "season"), max_teams=sizes[-1])
+    return valued.select("teams", "player_id", "season", "position",
+                         "fantasy_pts_season", "replacement_pts", "vor", "tier")
 
 
 def run_season_jobs(spark: SparkSession, data_dir: str, out_root: str,
