@@ -32,7 +32,7 @@ from yardline.schemas import (
     conform_types,
 )
 from yardline.sources import feeds
-from yardline.streaming.merge import merge_into
+from yardline.streaming.merge import merge_into, merge_versioned
 
 # Stored projection rows also carry the member key and the fetch that
 # produced them, so a later fetch can replace them.
@@ -43,6 +43,15 @@ PROJECTION_STORE = StructType([
     StructField("page_id", LongType()),
 ])
 
+# Newest matchups response per league and week.
+MATCHUP_VERSIONS = StructType([
+    StructField("league_id", StringType()),
+    StructField("season", ROSTER_WEEKLY["season"].dataType),
+    StructField("week", ROSTER_WEEKLY["week"].dataType),
+    StructField("fetched_at", TimestampType()),
+    StructField("response_id", LongType()),
+])
+
 # Stored matchup rows also carry the response they came from.
 ROSTER_WEEKLY_STORE = StructType([
     *ROSTER_WEEKLY.fields,
@@ -177,8 +186,11 @@ def stream_league_matchups(spark: SparkSession, landing: str, out_path: str, che
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        merge_into(matchup_store_rows(batch), out_path, ROSTER_WEEKLY_STORE, ["season", "week"],
-                   ["league_id", "week"], ["fetched_at", "response_id"])
+        valid = batch.where((F.col("endpoint") == "matchups") & feeds.as_array(feeds.parsed()).isNotNull())
+        fetched = valid.select("league_id", F.col("season").cast("smallint").alias("season"),
+                               F.col("week").cast("tinyint").alias("week"), "fetched_at", "response_id")
+        merge_versioned(matchup_store_rows(batch), fetched, out_path, ROSTER_WEEKLY_STORE, MATCHUP_VERSIONS,
+                        ["season", "week"], ["league_id", "week"], ["fetched_at", "response_id"])
         matchups = batch.where(F.col("endpoint") == "matchups")
         _write_rejects(feeds.payload_rejects(league_responses=matchups), rejects_path, batch_id)
         batch.unpersist()

@@ -20,6 +20,13 @@ from yardline.session import checkpoint_root
 from yardline.sources.tables import path_exists
 
 
+def semi_join_null_safe(df: DataFrame, keys: DataFrame, cols: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """``df`` rows whose ``cols`` match (or, for anti, do not match) a row of ``keys``; nulls match nulls."""
+    right = keys.select(*[F.col(c).alias(f"_r_{c}") for c in cols])
+    cond = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in cols]
+    return df.join(right, cond, how)
+
+
 def newest_rows(df: DataFrame, keys: Sequence[str], versions: Sequence[str]) -> DataFrame:
     """Rows of the newest version per key; versions compare in order, larger is newer.
 
@@ -33,7 +40,26 @@ def newest_rows(df: DataFrame, keys: Sequence[str], versions: Sequence[str]) ->
     vs = df.select(*keys, *versions).distinct()
     ranked = vs.select(*keys, *versions, *[numeric(v).alias(f"_v{i}") for i, v in enumerate(versions)])
     winners = pick_first(ranked, list(keys), [desc(f"_v{i}") for i in range(len(versions))])
-    return df.join(winners.select(*keys, *versions), [*keys, *versions], "left_semi")
+    return semi_join_null_safe(df, winners, [*keys, *versions])
+
+
+def _write(merged: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+    merged = merged.checkpoint(eager=True)
+    (merged.repartition(*partition_cols).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_cols).parquet(path))
+
+
+def _with_stored(rows: DataFrame, path: str, schema: StructType, partition_cols: Sequence[str],
+                 touched: DataFrame | None = None) -> DataFrame:
+    """The batch rows plus the stored rows of the partitions the batch touches."""
+    spark = rows.sparkSession
+    if not path_exists(spark, path):
+        return rows
+    if touched is None:
+        touched = rows.select(*partition_cols).distinct()
+    stored = semi_join_null_safe(spark.read.schema(schema).parquet(path), touched, partition_cols)
+    return stored.unionByName(rows)
 
 
 def merge_into(batch: DataFrame, path: str, schema: StructType, partition_cols: Sequence[str],
@@ -43,17 +69,37 @@ def merge_into(batch: DataFrame, path: str, schema: StructType, partition_cols:
     With ``versions``, per key the rows of the newest version remain, stored
     or new. Without, the batch's rows replace the stored rows of their keys.
     """
-    spark = batch.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(batch.sparkSession)
     rows = batch.select(*schema.fieldNames())
-    if path_exists(spark, path):
-        touched = rows.select(*partition_cols).distinct()
-        stored = spark.read.schema(schema).parquet(path).join(touched, list(partition_cols), "left_semi")
-        if versions is None:
-            stored = stored.join(rows.select(*keys).distinct(), list(keys), "left_anti")
-        rows = stored.unionByName(rows)
-    merged = newest_rows(rows, keys, versions) if versions else rows
-    merged = merged.checkpoint(eager=True)
-    (merged.repartition(*partition_cols).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+    if versions:
+        merged = newest_rows(_with_stored(rows, path, schema, partition_cols), keys, versions)
+    else:
+        spark = rows.sparkSession
+        merged = rows
+        if path_exists(spark, path):
+            touched = rows.select(*partition_cols).distinct()
+            stored = semi_join_null_safe(spark.read.schema(schema).parquet(path), touched, partition_cols)
+            stored = semi_join_null_safe(stored, rows.select(*keys).distinct(), keys, "left_anti")
+            merged = stored.unionByName(rows)
+    _write(merged, path, partition_cols)
+
+
+def merge_versioned(batch_rows: DataFrame, batch_versions: DataFrame, path: str, schema: StructType,
+                    versions_schema: StructType, partition_cols: Sequence[str], keys: Sequence[str],
+                    versions: Sequence[str]) -> None:
+    """Upsert where a key's newest version decides its rows, even when that version has none.
+
+    ``batch_versions`` lists every version the batch delivers per key (one
+    row per response, empty ones included); the versions table under
+    ``path/_versions`` keeps the newest per key. The data rows kept are those
+    of each key's newest version, so a newer empty version clears the key.
+    """
+    checkpoint_root(batch_rows.sparkSession)
+    versions_path = f"{path.rstrip('/')}/_versions"
+    merge_into(batch_versions, versions_path, versions_schema, partition_cols, keys, versions)
+    spark = batch_rows.sparkSession
+    touched = batch_versions.select(*partition_cols).distinct()
+    current = semi_join_null_safe(spark.read.schema(versions_schema).parquet(versions_path), touched, partition_cols)
+    rows = _with_stored(batch_rows.select(*schema.fieldNames()), path, schema, partition_cols, touched)
+    kept = semi_join_null_safe(rows, current, [*keys, *versions])
+    _write(kept, path, partition_cols)
