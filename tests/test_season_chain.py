@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from pathlib import Path
 
+import pytest
+
 import yardline.plans as plans_pkg
+from yardline.plans import boards as board_plans
+from yardline.plans import identity as identity_plans
+from yardline.plans import scoring as scoring_plans
 from yardline.plans.season import calc_season_totals, calc_season_vor
 from yardline.plans.weekly import weekly_stats
 from yardline.sources.landed import Landed
@@ -48,3 +54,38 @@ def test_season_vor_odd_rows(spark, odd):
     df = calc_season_vor(spark, odd)
     con = _chain(duck(odd))
     assert_same_rows(rows_of_spark(df), rows_of_duck(con, _sql("season_vor"), df.columns))
+
+
+def _cell(value):
+    if isinstance(value, float):
+        return round(value, 6)
+    if isinstance(value, list):
+        return tuple(value)
+    return value
+
+
+def _views(con):
+    con.execute(f"CREATE VIEW crosswalk AS {_sql('crosswalk')}")
+    _chain(con)
+    con.execute(f"CREATE VIEW vor AS {_sql('season_vor')}")
+    return con
+
+
+@pytest.mark.parametrize("query,statement", [
+    (identity_plans.build_crosswalk, "SELECT * FROM crosswalk"),
+    (identity_plans.join_stats_crosswalk, "stats_crosswalk"),
+    (identity_plans.id_overlap, "id_monitoring"),
+    (identity_plans.unmatched_stat_ids, "unmatched_ids"),
+    (scoring_plans.scoring_profile, "scoring_profile"),
+    (board_plans.positional_order, "positional_order"),
+    (board_plans.weekly_actual_board, "weekly_actual_board"),
+])
+def test_more_queries_match_sql(spark, sf001, query, statement):
+    con = _views(duck(sf001))
+    sql = statement if statement.startswith("SELECT") else _sql(statement)
+    df = query(spark, sf001)
+    got = Counter(tuple(_cell(v) for v in r) for r in df.collect())
+    rel = con.sql(sql)
+    idx = [rel.columns.index(c) for c in df.columns]
+    want = Counter(tuple(_cell(r[i]) for i in idx) for r in rel.fetchall())
+    assert_same_rows(got, want)
