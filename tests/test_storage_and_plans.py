@@ -118,3 +118,20 @@ def test_scan_prunes_columns(spark, sf0001):
     plan = _plan(season.calc_season_totals(spark, sf0001))
     stat_scan = [line for line in plan.splitlines() if "stat_lines" in line and "ReadSchema" in line][0]
     assert "player_display_name" not in stat_scan and "landed_at" not in stat_scan
+
+
+def test_draft_board_uses_stored_adp_or_none(spark, sf0001):
+    from yardline.plans.adp import ingest_adp
+
+    path = _fresh(spark, "adp")
+    write_partitioned(ingest_adp(spark, sf0001), path, ["season", "source"])
+    from_store = boards.draft_board(spark, sf0001, adp_path=path)
+    parsed = boards.draft_board(spark, sf0001)
+    assert from_store.exceptAll(parsed).count() == 0 and parsed.exceptAll(from_store).count() == 0
+    landed = Landed(spark, sf0001)
+    from yardline.operators.identity import build_crosswalk
+
+    none = boards.draft_board_rows(season.season_vor_for(landed), None, build_crosswalk(landed.roster_seasons))
+    assert none.where(F.col("adp").isNotNull()).count() == 0 and none.count() > 0
+    with pytest.raises(ValueError):
+        boards.draft_board(spark, sf0001, source="nobody")

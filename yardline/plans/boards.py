@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardline.config import DEFAULT_STARTERS, DEFAULT_TEAMS, DRAFT_BOARD_LIMIT
+from yardline.config import ADP_SOURCES, DEFAULT_STARTERS, DEFAULT_TEAMS, DRAFT_BOARD_LIMIT
 from yardline.functions.numbers import round_half_even_tenth
 from yardline.operators import boards as ops
 from yardline.operators import scoring
@@ -15,7 +15,8 @@ from yardline.operators.valuation import compute_vor
 from yardline.plans.adp import adp_table, attach_adp_rows
 from yardline.plans.season import VOR_COLUMNS, season_vor_for
 from yardline.plans.weekly import weekly_stats
-from yardline.schemas import conform_types
+from yardline.schemas import ADP, conform_types
+from yardline.sources.tables import path_exists
 from yardline.sources import feeds
 from yardline.sources.landed import Landed
 
@@ -42,11 +43,27 @@ def draft_board_rows(valued: DataFrame, adp: DataFrame | None, crosswalk: DataFr
 
 
 def draft_board(spark: SparkSession, data_dir: str, source: str = "ffc",
-                teams: int = DEFAULT_TEAMS, limit: int = DRAFT_BOARD_LIMIT) -> DataFrame:
-    """Each season's draft board: 150 players by tier and value against ADP, with names."""
+                teams: int = DEFAULT_TEAMS, limit: int = DRAFT_BOARD_LIMIT,
+                adp_path: str | None = None) -> DataFrame:
+    """Each season's draft board: 150 players by tier and value against ADP, with names.
+
+    ADP comes from the stored adp table at ``adp_path`` when it holds rows of
+    ``source``, else from the landed responses; with no ADP at all the ADP
+    columns are null.
+    """
+    if source not in ADP_SOURCES:
+        raise ValueError(f"unknown draft-position source {source!r}; expected one of {list(ADP_SOURCES)}")
     landed = Landed(spark, data_dir)
     valued = season_vor_for(landed, teams=teams)
-    adp = adp_table(landed.adp_responses, landed.roster_seasons, [source]).drop("position", "source")
+    adp = None
+    if adp_path is not None and path_exists(spark, adp_path):
+        stored = spark.read.schema(ADP).parquet(adp_path).where(F.col("source") == source)
+        if not stored.isEmpty():
+            adp = stored
+    if adp is None and landed.adp_responses.where(F.col("source") == source).limit(1).count() > 0:
+        adp = adp_table(landed.adp_responses, landed.roster_seasons, [source])
+    if adp is not None:
+        adp = adp.drop("position", "source")
     return draft_board_rows(valued, adp, build_crosswalk(landed.roster_seasons), limit)
 
 
