@@ -58,3 +58,16 @@ def test_top_started_within_bound(spark, sf001):
         for r in top[season_key]:
             assert abs(r["starts_approx"] - counts[r["player_id"]]) <= margin
             assert counts[r["player_id"]] >= kth - margin
+
+
+def test_league_rostered_vor_equals_per_league_valuation(spark, sf001):
+    from yardline.config import DEFAULT_STARTERS
+    from yardline.operators.valuation import compute_vor
+
+    out = leagues.league_rostered_vor(spark, sf001).cache()
+    for row in out.select("league_id", "teams").distinct().collect():
+        mine = out.where(F.col("league_id") == row["league_id"]).drop("teams")
+        base = mine.select("league_id", "season", "player_id", "position", "fantasy_pts_season")
+        alone = compute_vor(base, DEFAULT_STARTERS, row["teams"], by=("league_id", "season")).select(*mine.columns)
+        assert mine.exceptAll(alone).count() == 0 and alone.exceptAll(mine).count() == 0
+    out.unpersist()

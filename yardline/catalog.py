@@ -83,4 +83,5 @@ QUERIES = {
     "approx_points_quantiles": monitoring.approx_points_quantiles,
     "approx_distinct_players": monitoring.approx_distinct_players,
     "approx_top_started": leagues.approx_top_started,
+    "league_rostered_vor": leagues.league_rostered_vor,
 }

@@ -58,6 +58,36 @@ def league_rostered_points(spark: SparkSession, data_dir: str) -> DataFrame:
         weekly_stats(landed.stat_lines, landed.roster_seasons))
 
 
+def league_rostered_vor(spark: SparkSession, data_dir: str, max_teams: int = 32) -> DataFrame:
+    """Value of every rostered player above replacement under its league's own rules.
+
+    Points use the league's scoring weights (as league_rostered_points);
+    positions come from the season's crosswalk; replacement level uses the
+    default starting slots times the league's number of rosters, within the
+    league's rostered players. Pools are (league, season, position). A league
+    with more than ``max_teams`` rosters is an error.
+    """
+    from pyspark.sql import functions as F
+
+    from yardline.config import DEFAULT_STARTERS
+    from yardline.operators.valuation import compute_vor
+
+    landed = Landed(spark, data_dir)
+    points = league_rostered_points(spark, data_dir)
+    positions = crosswalk_by_sleeper_id(build_crosswalk(landed.roster_seasons)).select(
+        F.col("season").cast("smallint").alias("season"), F.col("sleeper_id").alias("player_id"), "position")
+    sizes = feeds.league_sizes(landed.league_responses).select(
+        "league_id",
+        F.when(F.col("total_rosters").between(1, max_teams), F.col("total_rosters"))
+        .otherwise(F.raise_error(F.concat(F.lit("league size out of range: "), F.col("league_id"))))
+        .cast("int").alias("teams"))
+    pooled = points.join(positions, ["season", "player_id"], "left").join(sizes, "league_id", "inner")
+    valued = compute_vor(pooled, DEFAULT_STARTERS, "teams", by=("league_id", "season", "teams"),
+                         max_teams=max_teams)
+    return valued.select("league_id", "season", "teams", "player_id", "position", "fantasy_pts_season",
+                         "replacement_pts", "vor", "tier")
+
+
 def approx_top_started(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most-started players per season across all leagues."""
     return top_started(ingest_league_matchups(spark, data_dir), 50)

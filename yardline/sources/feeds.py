@@ -318,6 +318,17 @@ def league_settings(responses: DataFrame) -> DataFrame:
     )
 
 
+def league_sizes(responses: DataFrame) -> DataFrame:
+    """Number of rosters of each league, from its latest ``league`` response that is an object."""
+    rows = latest_valid(responses.where(F.col("endpoint") == "league"), ["league_id"],
+                        "response_id", _is_object)
+    v = parsed()
+    return rows.select(
+        get(v, "$.league_id", "string").alias("league_id"),
+        get(v, "$.total_rosters", "int").alias("total_rosters"),
+    )
+
+
 def league_teams(responses: DataFrame) -> DataFrame:
     """Owners of each league from its latest ``users`` response that is an array."""
     rows = latest_valid(responses.where(F.col("endpoint") == "users"), ["league_id"],
