@@ -86,17 +86,20 @@ def replacement_level(df: DataFrame, starters: Mapping[str, int] | None = None,
 
 
 def value_over_replacement(df: DataFrame, replacement: DataFrame, *,
-                           by: Sequence[str] = ("season",), points_col: str = POINTS) -> DataFrame:
+                           by: Sequence[str] = ("season",), points_col: str = POINTS,
+                           broadcast: bool = True) -> DataFrame:
     """Add ``replacement_pts`` and ``vor`` = points - replacement (exact).
 
     Both are null for positions outside the settings, null positions and
     other spellings. The replacement table holds one row per ``by`` group and
-    settings position, a size bounded by the calendar and the settings, so it
-    is broadcast.
+    settings position. When ``by`` holds calendar keys only (season, week)
+    that size is bounded, so the table is broadcast; pass ``broadcast=False``
+    when ``by`` includes keys that grow with the data (such as league ids)
+    and adaptive execution picks the join from the measured size.
     """
     rep = replacement.select(*by, "position", "replacement_pts")
     base = df.drop("replacement_pts", "vor")
-    joined = base.join(F.broadcast(rep), [*by, "position"], "left")
+    joined = base.join(F.broadcast(rep) if broadcast else rep, [*by, "position"], "left")
     return joined.withColumn("vor", exact_difference(points_col, "replacement_pts"))
 
 
@@ -147,7 +150,8 @@ def tier_fixed(df: DataFrame, q: float = 20) -> DataFrame:
 def compute_vor(df: DataFrame, starters: Mapping[str, int] | None = None,
                 teams: int | str = DEFAULT_TEAMS, *, tier_method: str = "quantile",
                 q: float | None = None, by: Sequence[str] = ("season",),
-                points_col: str = POINTS, max_teams: int | None = None) -> DataFrame:
+                points_col: str = POINTS, max_teams: int | None = None,
+                broadcast_levels: bool = True) -> DataFrame:
     """Replacement level, VOR and tier for every row of ``df`` (needs ``position``).
 
     ``tier_method`` is ``quantile`` (q defaults to 0.2) or ``fixed`` (q is a
@@ -156,7 +160,7 @@ def compute_vor(df: DataFrame, starters: Mapping[str, int] | None = None,
     if tier_method not in ("quantile", "fixed"):
         raise ValueError(f"unknown tier method {tier_method!r}")
     rep = replacement_level(df, starters, teams, by=by, points_col=points_col, max_teams=max_teams)
-    valued = value_over_replacement(df, rep, by=by, points_col=points_col)
+    valued = value_over_replacement(df, rep, by=by, points_col=points_col, broadcast=broadcast_levels)
     if tier_method == "quantile":
         return tier_quantile(valued, DEFAULT_TIER_Q if q is None else q, by=by)
     return tier_fixed(valued, 20 if q is None else q)

@@ -83,7 +83,7 @@ def league_rostered_vor(spark: SparkSession, data_dir: str, max_teams: int = 32)
         .cast("int").alias("teams"))
     pooled = points.join(positions, ["season", "player_id"], "left").join(sizes, "league_id", "inner")
     valued = compute_vor(pooled, DEFAULT_STARTERS, "teams", by=("league_id", "season", "teams"),
-                         max_teams=max_teams)
+                         max_teams=max_teams, broadcast_levels=False)
     return valued.select("league_id", "season", "teams", "player_id", "position", "fantasy_pts_season",
                          "replacement_pts", "vor", "tier")
 
