@@ -45,7 +45,7 @@ def newest_rows(df: DataFrame, keys: Sequence[str], versions: Sequence[str]) ->
 
 def _write(merged: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     merged = merged.checkpoint(eager=True)
-    (merged.repartition(*partition_cols).write.mode("overwrite")
+    (merged.hint("rebalance", *partition_cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
