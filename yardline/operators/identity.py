@@ -70,6 +70,16 @@ def roster_names(roster: DataFrame) -> DataFrame:
     return named.withColumn("full_name", full_name(roster.columns))
 
 
+def _crosswalk_rows(roster: DataFrame) -> DataFrame:
+    return roster_names(roster).select(
+        F.col("season"),
+        F.col("gsis_id").cast("string").alias("gsis_id"),
+        F.col("sleeper_id").cast("string").alias("sleeper_id"),
+        F.col("full_name"),
+        F.col("position"),
+    ).where(F.col("gsis_id").isNotNull() & F.col("sleeper_id").isNotNull())
+
+
 def build_crosswalk(roster: DataFrame) -> DataFrame:
     """Map stats-feed ids to league-host ids per season, with name and position.
 
@@ -77,14 +87,7 @@ def build_crosswalk(roster: DataFrame) -> DataFrame:
     One row per (season, gsis_id): the first by (sleeper_id, full_name,
     position) ascending, nulls last, so a traded player's two rows collapse.
     """
-    rows = roster_names(roster).select(
-        F.col("season"),
-        F.col("gsis_id").cast("string").alias("gsis_id"),
-        F.col("sleeper_id").cast("string").alias("sleeper_id"),
-        F.col("full_name"),
-        F.col("position"),
-    ).where(F.col("gsis_id").isNotNull() & F.col("sleeper_id").isNotNull())
-    return pick_first(rows, ["season", "gsis_id"],
+    return pick_first(_crosswalk_rows(roster), ["season", "gsis_id"],
                       [asc("sleeper_id"), asc("full_name"), asc("position")])
 
 
@@ -95,21 +98,36 @@ def crosswalk_by_normalized_id(crosswalk: DataFrame) -> DataFrame:
                       ["season", "normalized_id"], [asc(c) for c in CROSSWALK_ORDER])
 
 
+def stats_id_map(roster: DataFrame) -> DataFrame:
+    """The crosswalk keyed by (season, normalized gsis_id), built in one aggregation.
+
+    Equal to ``crosswalk_by_normalized_id(build_crosswalk(roster))``: the
+    winner there has the smallest gsis_id of its normalized id, and among that
+    id's roster rows the crosswalk keeps the first by (sleeper_id, full_name,
+    position) - the same order that breaks ties here.
+    """
+    keyed = _crosswalk_rows(roster).withColumn("normalized_id", normalize_id("gsis_id"))
+    return pick_first(keyed.where(F.col("normalized_id").isNotNull()),
+                      ["season", "normalized_id"], [asc(c) for c in CROSSWALK_ORDER])
+
+
 def crosswalk_by_sleeper_id(crosswalk: DataFrame) -> DataFrame:
     """One crosswalk row per (season, sleeper_id)."""
     return pick_first(crosswalk, ["season", "sleeper_id"], [asc(c) for c in CROSSWALK_ORDER])
 
 
-def join_stats_crosswalk(lines: DataFrame, crosswalk: DataFrame) -> DataFrame:
+def join_stats_crosswalk(lines: DataFrame, crosswalk: DataFrame | None = None, *,
+                         id_map: DataFrame | None = None) -> DataFrame:
     """Attach ``player_id`` (league-host id) to stat lines by season and normalized id.
 
-    Adds ``normalized_id``. Unmatched lines keep a null ``player_id``. The
-    crosswalk side holds one row per key, so no line fans out; when it is
-    small, adaptive execution turns this into a broadcast join.
+    Pass the ``crosswalk``, or the ``id_map`` from ``stats_id_map`` (one
+    aggregation fewer). Adds ``normalized_id``. Unmatched lines keep a null
+    ``player_id``. The right side holds one row per key, so no line fans out;
+    when it is small, adaptive execution turns this into a broadcast join.
     """
     keyed = lines.withColumn("normalized_id", normalize_id("gsis_id"))
-    xw = crosswalk_by_normalized_id(crosswalk).select(
-        "season", "normalized_id", F.col("sleeper_id").alias("player_id"))
+    by_id = id_map if id_map is not None else crosswalk_by_normalized_id(crosswalk)
+    xw = by_id.select("season", "normalized_id", F.col("sleeper_id").alias("player_id"))
     return keyed.join(xw, ["season", "normalized_id"], "left")
 
 

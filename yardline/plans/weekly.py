@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 
 from yardline.config import CANONICAL_STATS, FEED_STAT_COLUMNS, STATS_ID_PREFERENCE
 from yardline.operators.identity import (
-    build_crosswalk,
     canonical_stats,
     filter_weeks,
     join_stats_crosswalk,
     resolve_id_column,
+    stats_id_map,
 )
 from yardline.schemas import conform_types
 
@@ -45,7 +45,7 @@ def weekly_stats(stat_lines: DataFrame, roster_seasons: DataFrame,
               *[c for c in FEED_STAT_COLUMNS if c in feed.columns]]
     lines = distinct_lines(filter_weeks(feed.select(*wanted), weeks))
     lines = canonical_stats(resolve_id_column(lines, STATS_ID_PREFERENCE))
-    joined = join_stats_crosswalk(lines, build_crosswalk(roster_seasons))
+    joined = join_stats_crosswalk(lines, id_map=stats_id_map(roster_seasons))
     cols = (["line_id"] if keep_line_id else []) + list(ACTUAL_WEEKLY_COLUMNS)
     return conform_types(joined.select(*cols))
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from yardline.config import DEFAULT_WEIGHTS, FEED_STAT_COLUMNS
 from yardline.functions.ids import upper_position
 from yardline.functions.numbers import POINTS_DECIMAL
-from yardline.operators.identity import build_crosswalk, canonical_stats, filter_weeks, join_stats_crosswalk
+from yardline.operators.identity import canonical_stats, filter_weeks, join_stats_crosswalk, stats_id_map
 from yardline.operators.scoring import points_expression
 from yardline.plans.weekly import ACTUAL_WEEKLY_COLUMNS
 from yardline.schemas import (
@@ -98,7 +98,7 @@ def stream_weekly_stats(spark: SparkSession, landing: str, roster_seasons: DataF
     deduped = (filter_weeks(lines.select(*wanted), weeks)
                .withWatermark("landed_at", watermark)
                .dropDuplicatesWithinWatermark(["line_id"]))
-    weekly = join_stats_crosswalk(canonical_stats(deduped), build_crosswalk(roster_seasons))
+    weekly = join_stats_crosswalk(canonical_stats(deduped), id_map=stats_id_map(roster_seasons))
     out = conform_types(weekly.select(*ACTUAL_WEEKLY_COLUMNS))
     writer = out.writeStream.format("parquet").outputMode("append").partitionBy("season", "week")
     return _run(writer, checkpoint, available_now, interval, out_path)
