@@ -124,3 +124,67 @@ def test_dedup_players(spark, tables):
     want = Counter(_norm(v[1]) for v in best.values())
     got = Counter(_norm(tuple(r.values())) for r in _rows(directory.dedup_players(spark, tables)))
     assert got == want
+
+
+def _greedy(cands, slots):
+    flex = {"REC_FLEX": ("WR", "TE"), "WRRB_FLEX": ("WR", "RB"), "FLEX": ("RB", "WR", "TE"),
+            "SUPER_FLEX": ("QB", "RB", "WR", "TE")}
+    picks, taken = [], set()
+    for slot, n in slots.items():
+        if slot in flex or slot in ("BN", "IR", "TAXI"):
+            continue
+        best = sorted((-pts, pid) for pid, pos, pts in cands if pos == slot)[:n]
+        picks += [(slot, i, pid, -neg) for i, (neg, pid) in enumerate(best, start=1)]
+        taken |= {pid for _, pid in best}
+    for kind, accepted in flex.items():
+        n = slots.get(kind, 0)
+        best = sorted((-pts, pid) for pid, pos, pts in cands if pos in accepted and pid not in taken)[:n]
+        picks += [(kind, i, pid, -neg) for i, (neg, pid) in enumerate(best, start=1)]
+        taken |= {pid for _, pid in best}
+    return picks
+
+
+def test_weekly_league_lineup(spark, tables):
+    from yardline.operators.leagues import LINEUP_COLUMNS
+    from yardline.plans.leagues import lineup_candidates
+    from yardline.sources import feeds
+    from yardline.sources.landed import Landed
+
+    landed = Landed(spark, tables)
+    slots = defaultdict(dict)
+    for r in _rows(feeds.league_slots(landed.league_responses)):
+        slots[r["league_id"]][r["slot"]] = r["n"]
+    cands = defaultdict(list)
+    meta = {}
+    for c in _rows(lineup_candidates(landed)):
+        key = (c["league_id"], c["week"], c["roster_id"])
+        cands[key].append((c["player_id"], c["position"], c["projected_pts"]))
+        meta[key] = c["season"]
+    want = Counter()
+    for key, cs in cands.items():
+        positions = {pid: pos for pid, pos, _ in cs}
+        for slot, rank, pid, pts in _greedy(cs, slots.get(key[0], {})):
+            want[_norm((key[0], meta[key], key[1], key[2], slot, rank, pid, positions[pid], pts))] += 1
+    got = Counter(_norm(tuple(r[c] for c in LINEUP_COLUMNS)) for r in _rows(leagues.weekly_league_lineup(spark, tables)))
+    assert got == want
+
+
+def test_single_flex_greedy_is_optimal():
+    from itertools import combinations
+
+    # Made-up candidates for the test: (id, position, points).
+    cands = [("a", "RB", 20), ("b", "RB", 18), ("c", "RB", 17), ("d", "WR", 16), ("e", "WR", 9),
+             ("f", "WR", 8), ("g", "TE", 12), ("h", "TE", 11), ("i", "QB", 25)]
+    slots = {"QB": 1, "RB": 2, "WR": 2, "TE": 1, "FLEX": 1}
+    greedy = sum(p for *_, p in _greedy(cands, slots))
+    best = 0
+    for combo in combinations(cands, 7):
+        need = dict(slots)
+        flex_left = need.pop("FLEX")
+        counts = Counter(pos for _, pos, _ in combo)
+        extra = sum(max(0, counts[p] - need.get(p, 0)) for p in counts)
+        fits = all(counts[p] >= n for p, n in need.items()) and extra <= flex_left and \
+            all(p in ("RB", "WR", "TE") for p in counts if counts[p] > need.get(p, 0))
+        if fits:
+            best = max(best, sum(p for *_, p in combo))
+    assert greedy == best

@@ -84,4 +84,5 @@ QUERIES = {
     "approx_distinct_players": monitoring.approx_distinct_players,
     "approx_top_started": leagues.approx_top_started,
     "league_rostered_vor": leagues.league_rostered_vor,
+    "weekly_league_lineup": leagues.weekly_league_lineup,
 }

@@ -83,3 +83,15 @@ STATS_ID_PREFERENCE: tuple[str, ...] = ("gsis_id", "gsis_it_id", "player_id")
 ROSTER_ID_PREFERENCE: tuple[str, ...] = ("player_id", "gsis_id", "gsis_it_id", "gameday_id")
 
 DRAFT_BOARD_LIMIT = 150
+
+# Flex starting slots of the league host and the positions each accepts,
+# filled from the most to the least restrictive.
+FLEX_SLOTS: dict[str, tuple[str, ...]] = {
+    "REC_FLEX": ("WR", "TE"),
+    "WRRB_FLEX": ("WR", "RB"),
+    "FLEX": ("RB", "WR", "TE"),
+    "SUPER_FLEX": ("QB", "RB", "WR", "TE"),
+}
+
+# Roster slots that never start.
+NON_STARTING_SLOTS: tuple[str, ...] = ("BN", "IR", "TAXI")

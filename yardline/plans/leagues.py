@@ -93,9 +93,13 @@ def approx_top_started(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_started(ingest_league_matchups(spark, data_dir), 50)
 
 
-def weekly_optimal_lineup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every league roster and week, the starters that maximise projected points."""
-    landed = Landed(spark, data_dir)
+def lineup_candidates(landed: Landed) -> DataFrame:
+    """Rostered players of every league roster and week with position and projected points.
+
+    Positions come from the season's crosswalk (players without one are not
+    candidates); projected points from the newest projection of the week for
+    the provider ids that map to the player, 0 when there is none.
+    """
     matchups = feeds.league_matchups(landed.league_responses)
     candidates = matchups.select(
         "league_id", "season", "week", "roster_id",
@@ -113,4 +117,15 @@ def weekly_optimal_lineup(spark: SparkSession, data_dir: str) -> DataFrame:
     pooled = candidates.join(positions, ["season", "player_id"], "inner") \
         .join(projected, ["season", "week", "player_id"], "left") \
         .withColumn("projected_pts", F.coalesce("projected_pts", F.lit(0.0)))
-    return ops.optimal_lineups(pooled)
+    return pooled
+
+
+def weekly_optimal_lineup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every league roster and week, the starters that maximise projected points."""
+    return ops.optimal_lineups(lineup_candidates(Landed(spark, data_dir)))
+
+
+def weekly_league_lineup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start/sit advice under each league's own starting slots, flex slots included."""
+    landed = Landed(spark, data_dir)
+    return ops.league_lineups(lineup_candidates(landed), feeds.league_slots(landed.league_responses))

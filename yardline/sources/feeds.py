@@ -329,6 +329,14 @@ def league_sizes(responses: DataFrame) -> DataFrame:
     )
 
 
+def league_slots(responses: DataFrame) -> DataFrame:
+    """Starting slots of each league: (league_id, slot, n) from ``roster_positions``."""
+    rows = latest_valid(responses.where(F.col("endpoint") == "league"), ["league_id"],
+                        "response_id", _is_object)
+    slots = rows.select("league_id", F.explode(get(parsed(), "$.roster_positions", "array<string>")).alias("slot"))
+    return slots.groupBy("league_id", "slot").agg(F.count("*").cast("int").alias("n"))
+
+
 def league_teams(responses: DataFrame) -> DataFrame:
     """Owners of each league from its latest ``users`` response that is an array."""
     rows = latest_valid(responses.where(F.col("endpoint") == "users"), ["league_id"],

@@ -15,18 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from yardline.operators.selection import desc, pick_first
+from yardline.operators.selection import desc, pick_first, semi_join_null_safe
 from yardline.session import checkpoint_root
 from yardline.sources.tables import path_exists
 
 
-def semi_join_null_safe(df: DataFrame, keys: DataFrame, cols: Sequence[str], how: str = "left_semi") -> DataFrame:
-    """``df`` rows whose ``cols`` match (or, for anti, do not match) a row of ``keys``; nulls match nulls."""
-    right = keys.select(*[F.col(c).alias(f"_r_{c}") for c in cols])
-    cond = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in cols]
-    return df.join(right, cond, how)
-
-
 def newest_rows(df: DataFrame, keys: Sequence[str], versions: Sequence[str]) -> DataFrame:
     """Rows of the newest version per key; versions compare in order, larger is newer.
 
