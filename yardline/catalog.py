@@ -85,4 +85,6 @@ QUERIES = {
     "approx_top_started": leagues.approx_top_started,
     "league_rostered_vor": leagues.league_rostered_vor,
     "weekly_league_lineup": leagues.weekly_league_lineup,
+    "projection_bias_by_player": projections.projection_bias_by_player,
+    "adp_movement": adp.adp_movement,
 }

@@ -99,3 +99,25 @@ def adp_source_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("adp").alias("adp_min"),
         F.max("adp").alias("adp_max"),
     )
+
+
+def adp_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, season and player: ADP at the first and the latest fetch, and the change.
+
+    Every parseable fetch counts (refetches are what show movement). Entries
+    with no ADP or ADP 0 are left out. First and latest are by fetch time,
+    then response id; the choice is an aggregate, so no player's fetches are
+    gathered in a list.
+    """
+    landed = Landed(spark, data_dir)
+    entries = feeds.adp_entries(landed.adp_responses, latest_only=False).where(F.col("adp") > 0)
+    matched = match_by_name(entries, build_crosswalk(landed.roster_seasons))
+    order = F.struct(F.unix_micros("fetched_at"), F.col("response_id"))
+    moved = matched.groupBy("source", "season", "player_id").agg(
+        F.count_distinct("response_id").alias("fetches"),
+        F.min_by("adp", order).alias("first_adp"),
+        F.max_by("adp", order).alias("latest_adp"),
+    )
+    return moved.select(
+        "source", F.col("season").cast("smallint").alias("season"), "player_id", "fetches",
+        "first_adp", "latest_adp", (F.col("latest_adp") - F.col("first_adp")).alias("adp_change"))
