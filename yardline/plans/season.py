@@ -14,7 +14,6 @@ from yardline.operators.valuation import compute_vor
 from yardline.plans.weekly import weekly_stats
 from yardline.schemas import conform_types
 from yardline.sources.landed import Landed
-from yardline.sources.tables import write_partitioned
 
 VOR_COLUMNS = ("player_id", "season", "fantasy_pts_season", "position",
                "replacement_pts", "vor", "tier")
@@ -75,20 +74,3 @@ def vor_league_size_sweep(spark: SparkSession, data_dir: str,
     valued = compute_vor(per_size, DEFAULT_STARTERS, "teams", by=("teams", "season"), max_teams=sizes[-1])
     return valued.select("teams", "player_id", "season", "position",
                          "fantasy_pts_season", "replacement_pts", "vor", "tier")
-
-
-def run_season_jobs(spark: SparkSession, data_dir: str, out_root: str,
-                    teams: int = DEFAULT_TEAMS) -> dict[str, str]:
-    """Write the totals and vor tables, each partitioned by season.
-
-    Totals are written first and read back for valuation, which cuts the
-    lineage between the two stages the way separate batch steps would.
-    """
-    landed = Landed(spark, data_dir)
-    totals_path = write_partitioned(season_totals_for(landed), f"{out_root}/totals", ["season"])
-    from yardline.schemas import TOTALS
-
-    totals = spark.read.schema(TOTALS).parquet(totals_path)
-    vor = value_totals(totals, build_crosswalk(landed.roster_seasons), teams=teams)
-    vor_path = write_partitioned(vor, f"{out_root}/vor", ["season"])
-    return {"totals": totals_path, "vor": vor_path}
