@@ -205,10 +205,6 @@ def _keyed_entries(v: Column) -> Column:
     return F.when(players.isNotNull(), F.map_values(players)).otherwise(get(v, "$.overall", "array<variant>"))
 
 
-def _is_keyed_json() -> Column:
-    return _keyed_entries(parsed()).isNotNull()
-
-
 def adp_from_keyed_json(responses: DataFrame) -> DataFrame:
     """Rows of keyed JSON responses: values of ``players`` if present, else ``overall``.
 
