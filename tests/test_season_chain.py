@@ -11,6 +11,7 @@ import yardline.plans as plans_pkg
 from yardline.plans import boards as board_plans
 from yardline.plans import identity as identity_plans
 from yardline.plans import scoring as scoring_plans
+from yardline.plans import valuation as valuation_plans
 from yardline.plans.season import calc_season_totals, calc_season_vor
 from yardline.plans.weekly import weekly_stats
 from yardline.sources.landed import Landed
@@ -68,6 +69,8 @@ def _views(con):
     con.execute(f"CREATE VIEW crosswalk AS {_sql('crosswalk')}")
     _chain(con)
     con.execute(f"CREATE VIEW vor AS {_sql('season_vor')}")
+    con.execute(f"CREATE VIEW weekly_points AS {_sql('weekly_points')}")
+    con.execute(f"CREATE VIEW positioned AS {_sql('season_positions')}")
     return con
 
 
@@ -79,6 +82,19 @@ def _views(con):
     (scoring_plans.scoring_profile, "scoring_profile"),
     (board_plans.positional_order, "positional_order"),
     (board_plans.weekly_actual_board, "weekly_actual_board"),
+    (identity_plans.normalize_id, "feed_ids"),
+    (identity_plans.resolve_id_column, "id_columns"),
+    (identity_plans.canonical_stats, "canonical_stats"),
+    (identity_plans.filter_weeks, "regular_weeks"),
+    (identity_plans.full_name, "roster_names"),
+    (identity_plans.conform_types, "pinned_types"),
+    (scoring_plans.score_weekly, "SELECT * FROM weekly_points"),
+    (scoring_plans.score_partial_rules, "partial_rules"),
+    (scoring_plans.season_custom_agg, "best_ball_season"),
+    (valuation_plans.attach_position, "SELECT * FROM positioned"),
+    (valuation_plans.replacement_level, "replacement"),
+    (valuation_plans.tier_fixed, "fixed_tiers"),
+    (board_plans.exclude_positions, "draft_positions"),
 ])
 def test_more_queries_match_sql(spark, sf001, query, statement):
     con = _views(duck(sf001))
