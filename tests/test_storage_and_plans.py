@@ -135,3 +135,27 @@ def test_draft_board_uses_stored_adp_or_none(spark, sf0001):
     assert none.where(F.col("adp").isNotNull()).count() == 0 and none.count() > 0
     with pytest.raises(ValueError):
         boards.draft_board(spark, sf0001, source="nobody")
+
+
+def test_store_all_rerun_strict_and_season_board(spark, sf0001):
+    from yardline.plans.jobs import season_board_from_store, store_all
+    from yardline.schemas import LANDED
+    from yardline.sources import feeds
+
+    root = _fresh(spark, "store")
+    first = store_all(spark, sf0001, root)
+    counts = {t: spark.read.parquet(p).count() for t, p in first.items()}
+    store_all(spark, sf0001, root)
+    assert {t: spark.read.parquet(p).count() for t, p in first.items()} == counts
+    assert counts["actual_weekly"] == identity.ingest_weekly_stats(spark, sf0001).count()
+
+    landed = Landed(spark, sf0001)
+    board = season_board_from_store(spark, root, feeds.player_directory(landed.directory_pages))
+    assert board.count() == counts["vor"]
+    with pytest.raises(ValueError):
+        season_board_from_store(spark, f"{root}-empty", feeds.player_directory(landed.directory_pages))
+    if counts["rejects"]:
+        with pytest.raises(ValueError):
+            store_all(spark, sf0001, _fresh(spark, "strict"), strict=True)
+    assert set(LANDED) == {"stat_lines", "roster_seasons", "projection_pages", "adp_responses",
+                           "league_responses", "directory_pages"}
