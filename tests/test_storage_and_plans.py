@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from yardline.config import DEFAULT_STARTERS, DEFAULT_TEAMS
-from yardline.plans import boards, identity, season, storage
+from yardline.plans import boards, identity, season, storage, valuation
 from yardline.schemas import ACTUAL_WEEKLY, STAT_LINES
 from yardline.session import checkpoint_root
 from yardline.sources.landed import Landed
@@ -159,3 +159,9 @@ def test_store_all_rerun_strict_and_season_board(spark, sf0001):
             store_all(spark, sf0001, _fresh(spark, "strict"), strict=True)
     assert set(LANDED) == {"stat_lines", "roster_seasons", "projection_pages", "adp_responses",
                            "league_responses", "directory_pages"}
+
+
+@pytest.mark.parametrize("query", [boards.draft_board, boards.weekly_order_topk, valuation.replacement_level])
+def test_top_rows_limited_before_shuffle(spark, sf0001, query):
+    plan = _plan(query(spark, sf0001))
+    assert plan.count("WindowGroupLimit") >= 2
