@@ -152,3 +152,15 @@ def test_global_sort_rank_matches_window_rank(spark):
     a = boards.rank_within(df, ["g"], order, rank_col="r")
     b = boards.rank_by_global_sort(df, ["g"], order, rank_col="r")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_csv_payload_with_byte_order_mark(spark):
+    from yardline.sources.feeds import adp_from_csv
+
+    # Made-up draft-position response for the test.
+    payload = '\ufeffPlayer,Pos,ADP\r\n"Lee, Sam",WR,1.5\r\nBo,QB,\r\n'
+    df = spark.createDataFrame([(1, "fantasypros", 2024, 1, None, "text/csv", payload)],
+                               "response_id bigint, source string, season int, page int, fetched_at timestamp, "
+                               "content_type string, payload string")
+    rows = sorted((r["full_name"], r["position"], r["adp"]) for r in adp_from_csv(df).collect())
+    assert rows == [("Bo", "QB", None), ("Lee, Sam", "WR", 1.5)]

@@ -154,7 +154,9 @@ def _csv_fields(line: Column) -> Column:
 
 
 def _csv_lines(payload: Column) -> Column:
-    return F.split(F.regexp_replace(payload, r"\r?\n$", ""), r"\r?\n")
+    """CSV text split into lines; a leading byte-order mark and a final newline are dropped."""
+    text = F.regexp_replace(F.regexp_replace(payload, "^\ufeff", ""), r"\r?\n$", "")
+    return F.split(text, r"\r?\n")
 
 
 def _csv_header() -> Column:
