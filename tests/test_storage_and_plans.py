@@ -165,3 +165,14 @@ def test_store_all_rerun_strict_and_season_board(spark, sf0001):
 def test_top_rows_limited_before_shuffle(spark, sf0001, query):
     plan = _plan(query(spark, sf0001))
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_read_adp_file_column_oriented_json(spark, tmp_path):
+    # Made-up draft-position rows for the test, written column by column.
+    (tmp_path / "byindex.json").write_text('{"full_name": {"0": "Lee, Sam", "1": "Bo"}, '
+                                           '"position": {"0": "WR", "1": "QB"}, "adp": {"0": 1.5, "1": null}}')
+    (tmp_path / "bylist.JSON").write_text('{"full_name": ["Lee, Sam", "Bo"], "position": ["WR", "QB"], '
+                                          '"adp": [1.5, null]}')
+    for name in ("byindex.json", "bylist.JSON"):
+        rows = sorted(tuple(r) for r in read_adp_file(spark, str(tmp_path / name)).collect())
+        assert rows == [("Bo", "QB", None), ("Lee, Sam", "WR", 1.5)]
