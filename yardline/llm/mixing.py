@@ -71,23 +71,22 @@ def _round_block(block: pd.DataFrame) -> pd.DataFrame:
             due = error + rate * size
             copies[i] = min(most, max(0, int(np.floor(due / size + 0.5))))
             error = due - copies[i] * size
-    return block.assign(copies=copies)[["doc_id", "source", "size", "source_size", "target", "rate", "copies", "row"]]
+    return block.assign(copies=copies)[
+        ["doc_id", "text_hash", "source", "size", "source_size", "target", "rate", "copies"]]
 
 
-def mix_sources(docs: DataFrame, weights: list[float], total_share: float, max_repeats: int,
-                carry: bool = False) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: list[float], total_share: float, max_repeats: int) -> DataFrame:
     """Choose how many copies of each document a mix of sources takes.
 
-    Returns doc_id, source, size (words), source_size, target, rate and copies (0 to
-    ``max_repeats``) per row of ``docs``; with ``carry`` also ``row``, the whole input row.
+    Returns doc_id, text_hash, source, size (words), source_size, target, rate and copies (0
+    to ``max_repeats``) per row of ``docs``.
     Copies depend on the rows alone, so reruns agree. Null and empty texts have size 0 and
     no copies, a null source is a source of its own, repeated rows count one by one, other
     columns are ignored, and no rows give no rows.
     """
     words = F.pandas_udf(lambda t: pd.Series(count_words(t)), "long")
     sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", words("text").alias("size"),
-                        F.xxhash64("text").alias("text_hash"),
-                        (F.struct("*") if carry else F.lit(None).cast("int")).alias("row"))
+                        F.xxhash64("text").alias("text_hash"))
     sources = docs.select("source", words("text").alias("size")).groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
     rates = entropy_tilts(capped_targets(sources, weights, total_share, max_repeats))
@@ -98,11 +97,21 @@ def mix_sources(docs: DataFrame, weights: list[float], total_share: float, max_r
                # Blocks of about BLOCK_ROWS documents, so that no source lands in one task.
                .withColumn("block", F.pmod(F.xxhash64("doc_id", "text_hash"),
                                            F.ceil(F.col("n_docs") / BLOCK_ROWS))))
-    kinds = dict(planned.dtypes)
-    schema = (f"doc_id long, source {kinds['source']}, size long, source_size long, target double, rate double, "
-              f"copies long, row {kinds['row']}")
-    mixed = planned.groupBy("name", "block").applyInPandas(_round_block, schema)
-    return mixed if carry else mixed.drop("row")
+    schema = (f"doc_id long, text_hash long, source {dict(planned.dtypes)['source']}, size long, source_size long, "
+              "target double, rate double, copies long")
+    return planned.groupBy("name", "block").applyInPandas(_round_block, schema)
+
+
+def repeat_documents(docs: DataFrame, weights: list[float], total_share: float, max_repeats: int) -> DataFrame:
+    """The mix itself: every row of ``docs`` as often as ``mix_sources`` takes it, columns unchanged.
+
+    Rows alike in doc_id and text are taken equally often.
+    """
+    copies = (mix_sources(docs, weights, total_share, max_repeats).where("copies > 0")
+              .groupBy("doc_id", "text_hash").agg(F.max("copies").cast("int").alias("copies")))
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"), F.struct("*").alias("row"))
+    taken = rows.join(copies, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")))
+    return taken.select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row")).select("row.*")
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yardline.llm.components import connected_components
@@ -157,6 +157,19 @@ def near_duplicates(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def keep_one_of_each(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
+    """Keep the document with the smallest doc_id of each near-duplicate group, columns unchanged.
+
+    Of rows that share that doc_id, one stays.
+    """
+    chosen = (near_duplicates(docs, shingle, radius).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+              .select(F.col("doc_id").alias("kept")).distinct())
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.struct("*").alias("row"))
+    one = Window.partitionBy("id").orderBy(F.xxhash64("row.text"))
+    return (rows.join(chosen, F.col("id").eqNullSafe(F.col("kept")), "leftsemi")
+            .withColumn("nth", F.row_number().over(one)).where("nth = 1").select("row.*"))
+
+
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: shingles of four words, four differing bits."""
     return near_duplicates(read_table(spark, data_dir, "documents"), shingle=4, radius=4)
