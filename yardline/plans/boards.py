@@ -100,6 +100,8 @@ def season_board(spark: SparkSession, data_dir: str, teams: int = DEFAULT_TEAMS)
     """Season values for a league size with provider names and teams, unsorted."""
     landed = Landed(spark, data_dir)
     valued = season_vor_for(landed, teams=teams)
+    if landed.stat_lines.isEmpty():
+        raise ValueError("no season totals: no stat lines have landed")
     named = ops.attach_directory_names(valued, feeds.player_directory(landed.directory_pages))
     return named.select(*VOR_COLUMNS, "full_name", "team")
 

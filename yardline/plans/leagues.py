@@ -58,14 +58,14 @@ def league_rostered_points(spark: SparkSession, data_dir: str) -> DataFrame:
         weekly_stats(landed.stat_lines, landed.roster_seasons))
 
 
-def league_rostered_vor(spark: SparkSession, data_dir: str, max_teams: int = 32) -> DataFrame:
+def league_rostered_vor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value of every rostered player above replacement under its league's own rules.
 
     Points use the league's scoring weights (as league_rostered_points);
     positions come from the season's crosswalk; replacement level uses the
     default starting slots times the league's number of rosters, within the
     league's rostered players. Pools are (league, season, position). A league
-    with more than ``max_teams`` rosters is an error.
+    whose settings give no number of rosters has as many as its matchups show.
     """
     from pyspark.sql import functions as F
 
@@ -76,11 +76,12 @@ def league_rostered_vor(spark: SparkSession, data_dir: str, max_teams: int = 32)
     points = league_rostered_points(spark, data_dir)
     positions = crosswalk_by_sleeper_id(build_crosswalk(landed.roster_seasons)).select(
         F.col("season").cast("smallint").alias("season"), F.col("sleeper_id").alias("player_id"), "position")
-    sizes = feeds.league_sizes(landed.league_responses).select(
-        "league_id",
-        F.when(F.col("total_rosters").between(1, max_teams), F.col("total_rosters"))
-        .otherwise(F.raise_error(F.concat(F.lit("league size out of range: "), F.col("league_id"))))
-        .cast("int").alias("teams"))
+    seen = feeds.league_matchups(landed.league_responses).groupBy("league_id").agg(
+        F.count_distinct("roster_id").alias("seen"))
+    stated = F.when(F.col("total_rosters") > 0, F.col("total_rosters"))
+    sizes = seen.join(feeds.league_sizes(landed.league_responses), "league_id", "left").select(
+        "league_id", F.greatest(F.coalesce(stated, "seen"), F.lit(1)).cast("int").alias("teams"))
+    max_teams = sizes.agg(F.max("teams")).first()[0] or 1
     pooled = points.join(positions, ["season", "player_id"], "left").join(sizes, "league_id", "inner")
     valued = compute_vor(pooled, DEFAULT_STARTERS, "teams", by=("league_id", "season", "teams"),
                          max_teams=max_teams, broadcast_levels=False)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from yardline.schemas import LANDED
 
@@ -13,8 +14,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one landed table with its declared schema (no inference, prunable)."""
-    return spark.read.schema(LANDED[name]).parquet(table_path(data_dir, name))
+    """Scan the columns one landed table really has, with their declared types.
+
+    Absent columns stay absent, so that callers can tell them from null ones.
+    """
+    path = table_path(data_dir, name)
+    declared = {field.name: field for field in LANDED[name]}
+    present = StructType([declared.get(field.name, field) for field in spark.read.parquet(path).schema])
+    return spark.read.schema(present).parquet(path)
 
 
 class Landed:

@@ -32,6 +32,7 @@ from yardline.schemas import (
     conform_types,
 )
 from yardline.sources import feeds
+from yardline.sources.tables import path_exists
 from yardline.streaming.merge import merge_into, merge_versioned
 
 # Stored projection rows also carry the member key and the fetch that
@@ -81,27 +82,31 @@ def _write_rejects(rejects: DataFrame, path: str | None, batch_id: int) -> None:
 
 def stream_weekly_stats(spark: SparkSession, landing: str, roster_seasons: DataFrame, out_path: str,
                         checkpoint: str, *, weeks: Iterable[int] | None = None,
-                        watermark: str = "30 days", max_files_per_trigger: int = 1,
+                        max_files_per_trigger: int = 1000,
                         available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Keep actual_weekly current as stat lines land.
 
-    Replayed lines are dropped by line id within a landing-time watermark
-    (state stays bounded; a replay lands with its original's timestamp), the
-    crosswalk is a static side joined to every micro-batch, and the Parquet
-    file sink commits each batch exactly once, partitioned by season and week.
-    Lines about games months back still count: the watermark is on landing
-    time, not game time.
+    Each stored row keeps its line id. A batch adds only lines whose id the
+    weeks it touches do not hold yet, so replayed lines, and replayed batches,
+    add nothing however late they come. The crosswalk is a static side joined
+    to every batch.
     """
     lines = (spark.readStream.schema(STAT_LINES)
              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing))
-    wanted = ["line_id", "gsis_id", "season", "week", "landed_at", *FEED_STAT_COLUMNS]
-    deduped = (filter_weeks(lines.select(*wanted), weeks)
-               .withWatermark("landed_at", watermark)
-               .dropDuplicatesWithinWatermark(["line_id"]))
-    weekly = join_stats_crosswalk(canonical_stats(deduped), id_map=stats_id_map(roster_seasons))
-    out = conform_types(weekly.select(*ACTUAL_WEEKLY_COLUMNS))
-    writer = out.writeStream.format("parquet").outputMode("append").partitionBy("season", "week")
-    return _run(writer, checkpoint, available_now, interval, out_path)
+    wanted = ["line_id", "gsis_id", "season", "week", *FEED_STAT_COLUMNS]
+    weekly = join_stats_crosswalk(canonical_stats(filter_weeks(lines.select(*wanted), weeks)),
+                                  id_map=stats_id_map(roster_seasons))
+    out = conform_types(weekly.select("line_id", *ACTUAL_WEEKLY_COLUMNS))
+
+    def add_new(batch: DataFrame, batch_id: int) -> None:
+        new = batch.distinct()
+        if path_exists(batch.sparkSession, out_path):
+            keys = ["season", "week", "line_id"]
+            stored = batch.sparkSession.read.schema(out.select(*keys).schema).parquet(out_path)
+            new = new.join(stored, keys, "left_anti")
+        new.write.mode("append").partitionBy("season", "week").parquet(out_path)
+
+    return _run(out.writeStream.foreachBatch(add_new), checkpoint, available_now, interval)
 
 
 def stream_season_totals(spark: SparkSession, actual_weekly_path: str, totals_path: str, checkpoint: str,
@@ -121,8 +126,9 @@ def stream_season_totals(spark: SparkSession, actual_weekly_path: str, totals_pa
         F.sum(F.col("_pts").cast(POINTS_DECIMAL)).alias("_sum"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("player_id", "season", F.col("_sum").cast("double").alias("fantasy_pts_season"))
+        rows = batch.select("player_id", "season", F.col("_sum").cast("double").alias("fantasy_pts_season")).persist()
         merge_into(rows, totals_path, TOTALS, ["season"], ["player_id", "season"])
+        rows.unpersist()
 
     writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
     return _run(writer, checkpoint, available_now, interval)
