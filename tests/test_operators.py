@@ -11,10 +11,12 @@ from yardline.operators import boards, identity, scoring, valuation
 from yardline.sources.feeds import flatten_stat_maps
 
 
-def test_half_ppr_example(spark):
-    df = spark.createDataFrame([("demo", 300, 3, 20)], "player_id string, pass_yds bigint, pass_tds bigint, rush_yds bigint")
-    out = scoring.score_weekly(df, {"pass_yds": 0.04, "pass_tds": 4, "rush_yds": 0.1}).first()
-    assert out["fantasy_pts"] == 26.0
+def test_scores_are_weighted_sums_with_nulls_as_zero(spark):
+    rows = [("a", 271, None, -4), ("b", None, 2, 88), ("c", -3, 0, None)]
+    df = spark.createDataFrame(rows, "player_id string, pass_yds bigint, pass_tds bigint, rush_yds bigint")
+    weights = {"pass_yds": 0.05, "pass_tds": 6, "rush_yds": 0.2}
+    out = {r["player_id"]: r["fantasy_pts"] for r in scoring.score_weekly(df, weights).collect()}
+    assert out == {"a": 12.75, "b": 29.6, "c": -0.15}
 
 
 def test_all_null_stats_score_zero(spark):
@@ -22,11 +24,11 @@ def test_all_null_stats_score_zero(spark):
     assert scoring.score_weekly(df).first()["fantasy_pts"] == 0.0
 
 
-def test_season_total_example(spark):
-    df = spark.createDataFrame([("x", 2023, 1, 10.0), ("x", 2023, 2, 15.0), (None, 2023, 1, 7.0)],
-                               "player_id string, season bigint, week bigint, fantasy_pts double")
-    rows = scoring.season_totals(df).collect()
-    assert [(r["player_id"], r["fantasy_pts_season"]) for r in rows] == [("x", 25.0)]
+def test_season_totals_keep_players_and_seasons_apart(spark):
+    rows = [(p, s, w, w * 0.1 + s - 2020) for p in ("a", "b", None) for s in (2021, 2022) for w in range(1, 18)]
+    df = spark.createDataFrame(rows, "player_id string, season bigint, week bigint, fantasy_pts double")
+    out = {(r["player_id"], r["season"]): r["fantasy_pts_season"] for r in scoring.season_totals(df).collect()}
+    assert out == {(p, s): pytest.approx(15.3 + 17 * (s - 2020)) for p in ("a", "b") for s in (2021, 2022)}
 
 
 def test_partial_rules_back_fill_and_drop(spark):
@@ -38,12 +40,14 @@ def test_partial_rules_back_fill_and_drop(spark):
         scoring.score_weekly(df, {"nothing": 1})
 
 
-def test_vor_example(spark):
-    df = spark.createDataFrame([("A", "QB", 400), ("B", "QB", 350), ("C", "QB", 250)],
-                               "player_id string, position string, fantasy_pts_season bigint")
-    out = {r["player_id"]: (r["vor"], r["tier"])
-           for r in valuation.compute_vor(df, {"qb": 1}, 1, q=0.5, by=()).collect()}
-    assert out == {"A": (50.0, 1), "B": (0.0, 99), "C": (-100.0, 99)}
+def test_values_and_quantile_tiers_of_a_whole_pool(spark):
+    points = [float(300 - 7 * i - i * i % 5) for i in range(40)]
+    df = spark.createDataFrame([(f"p{i:02}", "TE", p) for i, p in enumerate(points)],
+                               "player_id string, position string, fantasy_pts_season double")
+    out = sorted(valuation.compute_vor(df, {"te": 1}, 12, q=0.25, by=()).collect(), key=lambda r: -r["vor"])
+    level = sorted(points, reverse=True)[12]
+    assert [r["vor"] for r in out] == [p - level for p in sorted(points, reverse=True)]
+    assert [r["tier"] for r in out] == [1] * 3 + [2] * 3 + [3] * 3 + [4] * 3 + [99] * 28
 
 
 def test_replacement_level_edges(spark):
