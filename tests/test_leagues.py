@@ -156,7 +156,7 @@ def test_weekly_league_lineup(spark, tables):
         slots[r["league_id"]][r["slot"]] = r["n"]
     cands = defaultdict(list)
     meta = {}
-    for c in _rows(lineup_candidates(landed)):
+    for c in _rows(lineup_candidates(landed, team_defenses=True)):
         key = (c["league_id"], c["week"], c["roster_id"])
         cands[key].append((c["player_id"], c["position"], c["projected_pts"]))
         meta[key] = c["season"]
@@ -167,6 +167,22 @@ def test_weekly_league_lineup(spark, tables):
             want[_norm((key[0], meta[key], key[1], key[2], slot, rank, pid, positions[pid], pts))] += 1
     got = Counter(_norm(tuple(r[c] for c in LINEUP_COLUMNS)) for r in _rows(leagues.weekly_league_lineup(spark, tables)))
     assert got == want
+    assert any(row[4] == "DEF" for row in got) == any("DEF" in s for s in slots.values())
+
+
+def test_two_flex_kinds_and_defense(spark):
+    from yardline.operators.leagues import league_lineups
+
+    # A made-up roster for the test.
+    players = [("a", "RB", 20.0), ("b", "RB", 18.0), ("c", "WR", 17.0), ("d", "TE", 9.0), ("e", "QB", 8.0),
+               ("f", None, 30.0), ("DSK", "DEF", 0.0)]
+    candidates = spark.createDataFrame([("L", 2024, 1, 1, *p) for p in players],
+                                       "league_id string, season int, week int, roster_id int, player_id string, "
+                                       "position string, projected_pts double")
+    slots = spark.createDataFrame([("L", s, n) for s, n in (("SUPER_FLEX", 2), ("RB", 1), ("REC_FLEX", 1), ("DEF", 1), ("BN", 5))],
+                                  "league_id string, slot string, n int")
+    got = {(r.slot, r.slot_rank, r.player_id) for r in league_lineups(candidates, slots).collect()}
+    assert got == {("RB", 1, "a"), ("DEF", 1, "DSK"), ("REC_FLEX", 1, "c"), ("SUPER_FLEX", 1, "b"), ("SUPER_FLEX", 2, "d")}
 
 
 def test_single_flex_greedy_is_optimal():

@@ -7,6 +7,7 @@ import uuid
 
 from yardline.schemas import LEAGUE_RESPONSES, ROSTER_WEEKLY
 from yardline.session import checkpoint_root
+from yardline.sources import feeds
 from yardline.streaming import jobs
 
 
@@ -44,3 +45,23 @@ def test_matchup_refetches_replace_weeks(spark):
     # A restart with nothing new changes nothing.
     jobs.stream_league_matchups(spark, landing, out, ckpt)
     assert _stored(spark, out) == [("L1", 2, 1, 80.0), ("L2", 1, 1, 80.0)]
+
+
+def test_a_refetch_can_empty_the_only_league_of_a_week(spark, tmp_path):
+    # Made-up responses for the test: the second fetch is a valid empty list.
+    path = str(tmp_path / "roster_weekly")
+    for i, payload in enumerate(['[{"roster_id": 1, "players": ["7"]}]', "[]"]):
+        spark.createDataFrame(
+            [(i, "L", 2024, 3, "matchups", dt.datetime(2024, 9, 1 + i), payload)],
+            "response_id long, league_id string, season int, week int, endpoint string, fetched_at timestamp, payload string",
+        ).write.mode("append").parquet(str(tmp_path / "landing"))
+        jobs.stream_league_matchups(spark, str(tmp_path / "landing"), path, str(tmp_path / "checkpoint"))
+        assert jobs.stored_league_matchups(spark, path).count() == 1 - i
+
+
+def test_stat_names_that_differ_in_case_do_not_stop_a_page(spark):
+    # A made-up entry for the test.
+    entry = '{"Passing": {"passYds": "250", "PassYds": "9", "passTD": 2}}'
+    row = spark.createDataFrame([(entry,)], "payload string").select(
+        feeds.flatten_stat_maps(feeds.parsed()).alias("stats")).first()
+    assert row.stats == {"pass_passyds": 9.0, "pass_passtd": 2.0}

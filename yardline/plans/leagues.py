@@ -12,6 +12,9 @@ from yardline.plans.weekly import weekly_stats
 from yardline.sources import feeds
 from yardline.sources.landed import Landed
 
+# The league host lists a team's defense under the team's code.
+TEAM_CODE = "^[A-Z]{2,3}$"
+
 
 def ingest_league_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One settings row per league with its scoring weights as a map."""
@@ -94,12 +97,13 @@ def approx_top_started(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_started(ingest_league_matchups(spark, data_dir), 50)
 
 
-def lineup_candidates(landed: Landed) -> DataFrame:
+def lineup_candidates(landed: Landed, *, team_defenses: bool = False) -> DataFrame:
     """Rostered players of every league roster and week with position and projected points.
 
     Positions come from the season's crosswalk (players without one are not
-    candidates); projected points from the newest projection of the week for
-    the provider ids that map to the player, 0 when there is none.
+    candidates). With ``team_defenses`` the team codes on a roster, which stand
+    for a whole defense, are candidates at ``DEF``. Projected points are
+    from the newest projection of the week for the provider ids that map to the player, 0 when there is none.
     """
     matchups = feeds.league_matchups(landed.league_responses)
     candidates = matchups.select(
@@ -115,7 +119,11 @@ def lineup_candidates(landed: Landed) -> DataFrame:
         .join(directory, F.col("player_id") == F.col("tank_id"), "inner") \
         .groupBy("season", "week", F.col("sleeper_id").alias("player_id")) \
         .agg(F.max("fantasy_pts").alias("projected_pts"))
-    pooled = candidates.join(positions, ["season", "player_id"], "inner") \
+    placed = candidates.join(positions, ["season", "player_id"], "left" if team_defenses else "inner")
+    if team_defenses:
+        placed = placed.withColumn("position", F.when(F.col("player_id").rlike(TEAM_CODE), F.lit("DEF"))
+                                   .otherwise(F.col("position"))).where(F.col("position").isNotNull())
+    pooled = placed \
         .join(projected, ["season", "week", "player_id"], "left") \
         .withColumn("projected_pts", F.coalesce("projected_pts", F.lit(0.0)))
     return pooled
@@ -129,4 +137,4 @@ def weekly_optimal_lineup(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_league_lineup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start/sit advice under each league's own starting slots, flex slots included."""
     landed = Landed(spark, data_dir)
-    return ops.league_lineups(lineup_candidates(landed), feeds.league_slots(landed.league_responses))
+    return ops.league_lineups(lineup_candidates(landed, team_defenses=True), feeds.league_slots(landed.league_responses))

@@ -79,18 +79,29 @@ def _number_or_zero(entry: Column, path: str) -> Column:
     return F.when(raw.isNull() | F.is_variant_null(raw), F.lit(0.0)).otherwise(get(entry, path, "double"))
 
 
+def _one_spelling(group: Column) -> Column:
+    """A map whose keys stay distinct in lower case; of keys alike but for case, the first by code points stays."""
+    def first_spelling(m: Column) -> Column:
+        distinct = F.size(F.array_distinct(F.transform(F.map_keys(m), F.lower))) == F.size(m)
+        return F.when(distinct, m).otherwise(F.map_filter(
+            m, lambda k, _v: k == F.array_min(F.filter(F.map_keys(m), lambda other: F.lower(other) == F.lower(k)))))
+
+    return F.transform(F.array(group), lambda m: first_spelling(m))[0]
+
+
 def flatten_stat_maps(entry: Column) -> Column:
     """One ``map<string,double>`` of prefixed, lower-cased stat names from the stat groups.
 
     ``Passing.passYds`` becomes ``pass_passyds``. Quoted numbers are read as
     numbers, anything else gives a null value. An absent group adds nothing
-    and an entry without groups gets an empty map, never null.
+    and an entry without groups gets an empty map, never null. Of names that
+    differ only in case, the first by code points counts.
     """
     def prefixed(prefix: str):
         return lambda k, _v: F.concat(F.lit(prefix), F.lower(k))
 
     parts = [
-        F.coalesce(F.transform_keys(get(entry, f"$.{group}", "map<string,double>"), prefixed(prefix)),
+        F.coalesce(F.transform_keys(_one_spelling(get(entry, f"$.{group}", "map<string,double>")), prefixed(prefix)),
                    empty_stats())
         for group, prefix in STAT_GROUPS.items()
     ]

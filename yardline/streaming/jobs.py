@@ -33,7 +33,7 @@ from yardline.schemas import (
 )
 from yardline.sources import feeds
 from yardline.sources.tables import path_exists
-from yardline.streaming.merge import merge_into, merge_versioned
+from yardline.streaming.merge import merge_into, merge_versioned, read_versioned
 
 # Stored projection rows also carry the member key and the fetch that
 # produced them, so a later fetch can replace them.
@@ -148,7 +148,7 @@ def projection_store_rows(pages: DataFrame) -> DataFrame:
 
 
 def stream_projections(spark: SparkSession, landing: str, out_path: str, checkpoint: str, *,
-                       rejects_path: str | None = None, max_files_per_trigger: int = 1,
+                       rejects_path: str | None = None, max_files_per_trigger: int = 1000,
                        available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Upsert projection pages as they land: per (season, week, member) the newest fetch wins.
 
@@ -181,7 +181,7 @@ def matchup_store_rows(responses: DataFrame) -> DataFrame:
 
 
 def stream_league_matchups(spark: SparkSession, landing: str, out_path: str, checkpoint: str, *,
-                           rejects_path: str | None = None, max_files_per_trigger: int = 1,
+                           rejects_path: str | None = None, max_files_per_trigger: int = 1000,
                            available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Merge league matchup responses as they land: a newer valid fetch replaces its week.
 
@@ -202,3 +202,9 @@ def stream_league_matchups(spark: SparkSession, landing: str, out_path: str, che
         batch.unpersist()
 
     return _run(responses.writeStream.foreachBatch(upsert), checkpoint, available_now, interval)
+
+
+def stored_league_matchups(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the table that ``stream_league_matchups`` keeps."""
+    return read_versioned(spark, path, ROSTER_WEEKLY_STORE, MATCHUP_VERSIONS, ["league_id", "week"],
+                          ["fetched_at", "response_id"]).select(*ROSTER_WEEKLY.fieldNames())

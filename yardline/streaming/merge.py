@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
@@ -86,6 +86,8 @@ def merge_versioned(batch_rows: DataFrame, batch_versions: DataFrame, path: str,
     row per response, empty ones included); the versions table under
     ``path/_versions`` keeps the newest per key. The data rows kept are those
     of each key's newest version, so a newer empty version clears the key.
+    A partition left without rows keeps its old files: read the table with
+    ``read_versioned``, which leaves superseded rows out.
     """
     checkpoint_root(batch_rows.sparkSession)
     versions_path = f"{path.rstrip('/')}/_versions"
@@ -96,3 +98,10 @@ def merge_versioned(batch_rows: DataFrame, batch_versions: DataFrame, path: str,
     rows = _with_stored(batch_rows.select(*schema.fieldNames()), path, schema, partition_cols, touched)
     kept = semi_join_null_safe(rows, current, [*keys, *versions])
     _write(kept, path, partition_cols)
+
+
+def read_versioned(spark: SparkSession, path: str, schema: StructType, versions_schema: StructType,
+                   keys: Sequence[str], versions: Sequence[str]) -> DataFrame:
+    """The rows of each key's newest version in a table kept by ``merge_versioned``."""
+    current = spark.read.schema(versions_schema).parquet(f"{path.rstrip('/')}/_versions")
+    return semi_join_null_safe(spark.read.schema(schema).parquet(path), current, [*keys, *versions])
