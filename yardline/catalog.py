@@ -87,4 +87,7 @@ QUERIES = {
     "weekly_league_lineup": leagues.weekly_league_lineup,
     "projection_bias_by_player": projections.projection_bias_by_player,
     "adp_movement": adp.adp_movement,
+    "league_scored_vor": leagues.league_scored_vor,
+    "leagues_without_rules": leagues.leagues_without_rules,
+    "weekly_rest_of_season": projections.weekly_rest_of_season,
 }

@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardline.config import BELOW_REPLACEMENT_TIER, DEFAULT_STARTERS, DEFAULT_TEAMS, DEFAULT_TIER_Q
@@ -110,6 +110,22 @@ def quantile_bins(q: float) -> int:
     return max(1, math.ceil(1 / q))
 
 
+def _tier_of_rank(bins: int) -> Column:
+    """Tier of rank ``_r`` among the ``_n`` players above replacement."""
+    return (F.when((F.col("_n") < bins) | (F.col("_n") == 1), F.lit(1))
+            .otherwise(F.greatest(F.lit(1), F.expr(f"((_r - 1) * {bins} + _n - 2) div (_n - 1)")))).cast("int")
+
+
+def tier_whole_pools(df: DataFrame, q: float = DEFAULT_TIER_Q, *, by: Sequence[str]) -> DataFrame:
+    """The tiers of ``tier_quantile`` in one pass, for pools known to fit one task."""
+    pool = Window.partitionBy(*by, "position")
+    ranked = df.withColumn("_r", F.row_number().over(pool.orderBy(F.col("vor").desc_nulls_last(), "player_id"))) \
+        .withColumn("_n", F.count_if(F.col("vor") > 0).over(pool))
+    tier = (F.when(F.col("position").isNull(), F.lit(None)).when(F.col("vor") > 0, _tier_of_rank(quantile_bins(q)))
+            .otherwise(F.lit(BELOW_REPLACEMENT_TIER)))
+    return ranked.withColumn("tier", tier.cast("int")).drop("_r", "_n")
+
+
 def tier_quantile(df: DataFrame, q: float = DEFAULT_TIER_Q, *, by: Sequence[str] = ("season",)) -> DataFrame:
     """Quantile tiers of the players above replacement, per ``by`` + position.
 
@@ -126,9 +142,7 @@ def tier_quantile(df: DataFrame, q: float = DEFAULT_TIER_Q, *, by: Sequence[str]
     r = F.row_number().over(pool.orderBy(F.col("vor").desc(), F.col("player_id").asc_nulls_last()))
     n = F.count(F.lit(1)).over(pool)
     ranked = positive.withColumn("_r", r).withColumn("_n", n)
-    tier = (F.when((F.col("_n") < b) | (F.col("_n") == 1), F.lit(1))
-            .otherwise(F.greatest(F.lit(1), F.expr(f"((_r - 1) * {b} + _n - 2) div (_n - 1)"))))
-    ranked = ranked.withColumn("tier", tier.cast("int")).drop("_r", "_n")
+    ranked = ranked.withColumn("tier", _tier_of_rank(b)).drop("_r", "_n")
     rest = base.where(~(above & F.col("position").isNotNull()) | F.col("vor").isNull()).withColumn(
         "tier",
         F.when(F.col("position").isNull(), F.lit(None)).otherwise(F.lit(BELOW_REPLACEMENT_TIER)).cast("int"))

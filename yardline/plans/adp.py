@@ -12,6 +12,7 @@ from yardline.operators.identity import build_crosswalk
 from yardline.plans.season import season_vor_for
 from yardline.sources import feeds
 from yardline.sources.landed import Landed
+from yardline.sources.tables import read_adp_file
 
 ENTRY_COLUMNS = ("response_id", "season", "full_name", "position", "adp")
 
@@ -65,6 +66,13 @@ def adp_table(adp_responses: DataFrame, roster_seasons: DataFrame,
         F.col("season").cast("smallint").alias("season"), "source")
 
 
+def adp_from_file(spark: SparkSession, path: str, season: int, roster_seasons: DataFrame) -> DataFrame:
+    """The adp rows of one season from a local draft-position file, matched by name."""
+    entries = read_adp_file(spark, path).withColumn("season", F.lit(season))
+    matched = match_by_name(entries, build_crosswalk(roster_seasons))
+    return matched.select("player_id", "adp", F.col("season").cast("smallint").alias("season"))
+
+
 def ingest_adp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adp table for all three sources and every season."""
     landed = Landed(spark, data_dir)

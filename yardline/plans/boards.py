@@ -12,7 +12,7 @@ from yardline.operators import scoring
 from yardline.operators.identity import attach_crosswalk_name, attach_position, build_crosswalk
 from yardline.operators.selection import asc, desc, pick_first
 from yardline.operators.valuation import compute_vor
-from yardline.plans.adp import adp_table, attach_adp_rows
+from yardline.plans.adp import adp_from_file, adp_table, attach_adp_rows
 from yardline.plans.season import VOR_COLUMNS, season_vor_for
 from yardline.plans.weekly import weekly_stats
 from yardline.schemas import ADP, conform_types
@@ -44,17 +44,25 @@ def draft_board_rows(valued: DataFrame, adp: DataFrame | None, crosswalk: DataFr
 
 def draft_board(spark: SparkSession, data_dir: str, source: str = "ffc",
                 teams: int = DEFAULT_TEAMS, limit: int = DRAFT_BOARD_LIMIT,
-                adp_path: str | None = None) -> DataFrame:
+                adp_path: str | None = None, season: int | None = None,
+                adp_file: str | None = None) -> DataFrame:
     """Each season's draft board: 150 players by tier and value against ADP, with names.
 
+    ``season`` limits the board to one season. ``adp_file`` names a local
+    draft-position file for that season, which then replaces every source.
     ADP comes from the stored adp table at ``adp_path`` when it holds rows of
     ``source``, else from the landed responses; with no ADP at all the ADP
     columns are null.
     """
     if source not in ADP_SOURCES:
         raise ValueError(f"unknown draft-position source {source!r}; expected one of {list(ADP_SOURCES)}")
+    if adp_file is not None and season is None:
+        raise ValueError("a draft-position file holds one season; name it")
     landed = Landed(spark, data_dir)
-    valued = season_vor_for(landed, teams=teams)
+    valued = season_vor_for(landed, teams=teams, season=season)
+    if adp_file is not None:
+        adp = adp_from_file(spark, adp_file, season, landed.roster_seasons)
+        return draft_board_rows(valued, adp, build_crosswalk(landed.roster_seasons), limit)
     adp = None
     if adp_path is not None and path_exists(spark, adp_path):
         stored = spark.read.schema(ADP).parquet(adp_path).where(F.col("source") == source)
@@ -96,10 +104,11 @@ def positional_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("season", "position", "pos_rank", "player_id", "tier", "vor")
 
 
-def season_board(spark: SparkSession, data_dir: str, teams: int = DEFAULT_TEAMS) -> DataFrame:
+def season_board(spark: SparkSession, data_dir: str, teams: int = DEFAULT_TEAMS,
+                 season: int | None = None) -> DataFrame:
     """Season values for a league size with provider names and teams, unsorted."""
     landed = Landed(spark, data_dir)
-    valued = season_vor_for(landed, teams=teams)
+    valued = season_vor_for(landed, teams=teams, season=season)
     if landed.stat_lines.isEmpty():
         raise ValueError("no season totals: no stat lines have landed")
     named = ops.attach_directory_names(valued, feeds.player_directory(landed.directory_pages))

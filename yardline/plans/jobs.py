@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yardline.config import DEFAULT_TEAMS
 from yardline.operators.identity import build_crosswalk
 from yardline.plans.adp import adp_table
-from yardline.plans.season import totals_from_weekly, value_totals
+from yardline.plans.season import season_totals_for, totals_from_weekly, value_totals
 from yardline.plans.weekly import weekly_stats
 from yardline.schemas import ACTUAL_WEEKLY, TOTALS
 from yardline.sources import feeds
@@ -55,10 +55,7 @@ def store_all(spark: SparkSession, data_dir: str, out_root: str, *, teams: int =
     paths["actual_weekly"] = write_partitioned(
         weekly_stats(landed.stat_lines, landed.roster_seasons), f"{root}/actual_weekly", ["season", "week"])
     weekly = spark.read.schema(ACTUAL_WEEKLY).parquet(paths["actual_weekly"])
-    paths["totals"] = write_partitioned(totals_from_weekly(weekly), f"{root}/totals", ["season"])
-    totals = spark.read.schema(TOTALS).parquet(paths["totals"])
-    paths["vor"] = write_partitioned(
-        value_totals(totals, build_crosswalk(landed.roster_seasons), teams=teams), f"{root}/vor", ["season"])
+    paths |= store_values(totals_from_weekly(weekly), landed.roster_seasons, root, teams=teams)
 
     paths["adp"] = write_partitioned(adp_table(landed.adp_responses, landed.roster_seasons),
                                      f"{root}/adp", ["season", "source"])
@@ -73,6 +70,31 @@ def store_all(spark: SparkSession, data_dir: str, out_root: str, *, teams: int =
     return paths
 
 
+def store_values(totals: DataFrame, roster_seasons: DataFrame, root: str, *, teams: int = DEFAULT_TEAMS,
+                 season: int | None = None) -> dict[str, str]:
+    """Write the totals and vor tables, replacing only the seasons that ``totals`` holds."""
+    spark = totals.sparkSession
+    paths = {"totals": write_partitioned(totals, f"{root}/totals", ["season"])}
+    stored = scan_partitioned(spark, paths["totals"], TOTALS, season=season)
+    paths["vor"] = write_partitioned(
+        value_totals(stored, build_crosswalk(roster_seasons), teams=teams), f"{root}/vor", ["season"])
+    return paths
+
+
+def refresh_season(spark: SparkSession, data_dir: str, out_root: str, season: int, *,
+                   teams: int = DEFAULT_TEAMS) -> dict[str, str]:
+    """Run one season's stored totals and values again, for lines that landed late.
+
+    Other stored seasons stay as they are. A season without totals is an error and
+    leaves the store unchanged.
+    """
+    landed = Landed(spark, data_dir)
+    totals = season_totals_for(landed, season=season)
+    if totals.isEmpty():
+        raise ValueError(f"season {season} has no stat lines of known players; nothing was stored")
+    return store_values(totals, landed.roster_seasons, out_root.rstrip("/"), teams=teams, season=season)
+
+
 def season_board_from_store(spark: SparkSession, out_root: str, directory: DataFrame,
                             season: int | None = None) -> DataFrame:
     """The season board from stored vor rows; no stored totals is an error."""
@@ -85,4 +107,4 @@ def season_board_from_store(spark: SparkSession, out_root: str, directory: DataF
     return attach_directory_names(vor, directory)
 
 
-__all__ = ["store_all", "season_board_from_store"]
+__all__ = ["store_all", "store_values", "refresh_season", "season_board_from_store"]

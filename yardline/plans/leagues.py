@@ -92,6 +92,27 @@ def league_rostered_vor(spark: SparkSession, data_dir: str) -> DataFrame:
                          "replacement_pts", "vor", "tier")
 
 
+def league_scored_vor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value and tier of every player under each league's own weights, slots and team count.
+
+    Leagues without a positive team count or without slots are left out;
+    ``leagues_without_rules`` lists them.
+    """
+    landed = Landed(spark, data_dir)
+    positions = crosswalk_by_sleeper_id(build_crosswalk(landed.roster_seasons)).select(
+        F.col("season").cast("smallint").alias("season"), F.col("sleeper_id").alias("player_id"), "position")
+    rules = feeds.league_rules(landed.league_responses).where((F.col("teams") > 0) & (F.size("slots") > 0))
+    return ops.league_scored_values(rules, weekly_stats(landed.stat_lines, landed.roster_seasons), positions)
+
+
+def leagues_without_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leagues whose players cannot be valued, with what their settings lack."""
+    reason = (F.when(F.coalesce("teams", F.lit(0)) <= 0, F.lit("no team count"))
+              .when(F.coalesce(F.size("slots"), F.lit(0)) <= 0, F.lit("no roster slots")))
+    rules = feeds.league_rules(Landed(spark, data_dir).league_responses)
+    return rules.select("league_id", "season", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def approx_top_started(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most-started players per season across all leagues."""
     return top_started(ingest_league_matchups(spark, data_dir), 50)

@@ -39,23 +39,28 @@ def value_totals(totals: DataFrame, crosswalk: DataFrame, *,
     return valued.select(*VOR_COLUMNS)
 
 
-def season_totals_for(landed: Landed, weeks: Iterable[int] | None = None) -> DataFrame:
-    return totals_from_weekly(weekly_stats(landed.stat_lines, landed.roster_seasons, weeks))
+def season_totals_for(landed: Landed, weeks: Iterable[int] | None = None, season: int | None = None) -> DataFrame:
+    """Totals of all seasons, or of the given one; the filter reaches the scan."""
+    lines = landed.stat_lines
+    if season is not None:
+        lines = lines.where(F.col("season") == season)
+    return totals_from_weekly(weekly_stats(lines, landed.roster_seasons, weeks))
 
 
-def season_vor_for(landed: Landed, teams: int = DEFAULT_TEAMS, **kwargs) -> DataFrame:
-    totals = season_totals_for(landed)
+def season_vor_for(landed: Landed, teams: int = DEFAULT_TEAMS, season: int | None = None, **kwargs) -> DataFrame:
+    totals = season_totals_for(landed, season=season)
     return value_totals(totals, build_crosswalk(landed.roster_seasons), teams=teams, **kwargs)
 
 
-def calc_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def calc_season_totals(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
     """Score every player-week under half-PPR and total it per player and season."""
-    return season_totals_for(Landed(spark, data_dir))
+    return season_totals_for(Landed(spark, data_dir), season=season)
 
 
-def calc_season_vor(spark: SparkSession, data_dir: str, teams: int = DEFAULT_TEAMS) -> DataFrame:
+def calc_season_vor(spark: SparkSession, data_dir: str, teams: int = DEFAULT_TEAMS,
+                    season: int | None = None) -> DataFrame:
     """Value every player-season above positional replacement and assign quantile tiers."""
-    return season_vor_for(Landed(spark, data_dir), teams=teams)
+    return season_vor_for(Landed(spark, data_dir), teams=teams, season=season)
 
 
 def vor_league_size_sweep(spark: SparkSession, data_dir: str,

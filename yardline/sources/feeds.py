@@ -338,6 +338,20 @@ def league_sizes(responses: DataFrame) -> DataFrame:
     )
 
 
+def league_rules(responses: DataFrame) -> DataFrame:
+    """Scoring weights, team count and slot names of each league, from one read of its settings."""
+    rows = latest_valid(responses.where(F.col("endpoint") == "league"), ["league_id"],
+                        "response_id", _is_object)
+    v = parsed()
+    return rows.select(
+        get(v, "$.league_id", "string").alias("league_id"),
+        get(v, "$.season", "string").try_cast("int").cast("smallint").alias("season"),
+        get(v, "$.scoring_settings", "map<string,double>").alias("scoring_json"),
+        get(v, "$.total_rosters", "int").alias("teams"),
+        get(v, "$.roster_positions", "array<string>").alias("slots"),
+    )
+
+
 def league_slots(responses: DataFrame) -> DataFrame:
     """Starting slots of each league: (league_id, slot, n) from ``roster_positions``."""
     rows = latest_valid(responses.where(F.col("endpoint") == "league"), ["league_id"],
