@@ -145,6 +145,9 @@ def test_store_all_rerun_strict_and_season_board(spark, sf0001):
     root = _fresh(spark, "store")
     first = store_all(spark, sf0001, root)
     counts = {t: spark.read.parquet(p).count() for t, p in first.items()}
+    # Rejects of a feed that has none any more go with the next run.
+    (spark.read.parquet(first["rejects"]).withColumn("table_name", F.lit("retired_feed"))
+     .write.mode("append").parquet(first["rejects"]))
     store_all(spark, sf0001, root)
     assert {t: spark.read.parquet(p).count() for t, p in first.items()} == counts
     assert counts["actual_weekly"] == identity.ingest_weekly_stats(spark, sf0001).count()

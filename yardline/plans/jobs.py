@@ -14,7 +14,7 @@ league             season, league_id           league_responses
 team               league_id                   league_responses
 roster_weekly      season, week                league_responses
 directory          (none)                      directory_pages
-rejects            table_name                  all payload tables
+rejects            (none)                      all payload tables
 =================  ==========================  =========================
 
 Rewriting a partition replaces it, so rerunning a job never duplicates rows
@@ -50,7 +50,8 @@ def store_all(spark: SparkSession, data_dir: str, out_root: str, *, teams: int =
                                     landed.league_responses, landed.directory_pages)
     if strict:
         feeds.fail_on_rejects(rejects)
-    paths = {"rejects": write_partitioned(rejects, f"{root}/rejects", ["table_name"])}
+    # Written whole, so that a feed without rejects loses its old ones.
+    paths = {"rejects": write_partitioned(rejects, f"{root}/rejects")}
 
     paths["actual_weekly"] = write_partitioned(
         weekly_stats(landed.stat_lines, landed.roster_seasons), f"{root}/actual_weekly", ["season", "week"])
