@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardline.llm.corpus import read_table
+from yardline.llm.corpus import cut_lineage, read_table
 
 SYMBOLS = "A-Za-z0-9+/_-"
 CANDIDATE = rf"(?<![{SYMBOLS}])[{SYMBOLS}]{{16,}}+"
@@ -27,7 +27,8 @@ DICTIONARY = ("example", "sample", "test", "dummy", "placeholder", "your", "here
               "the", "and", "ing", "tion", "ment", "ver", "ent", "ion", "que")
 CREDENTIAL_WORDS = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|auth|bearer|credential)"
 OTHER_WORDS = r"(?i)(sha\d*|md5|commit|digest|checksum|hash|uuid|isbn|card|phone|order|invoice)\W*$"
-KNOWN_FORMATS = r"^(AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abpr]-[A-Za-z0-9-]{10,}|glpat-[A-Za-z0-9_-]{20})$"
+KNOWN_FORMATS = (r"(?<![A-Za-z0-9])(AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abpr]-[A-Za-z0-9-]{10,}"
+                 r"|glpat-[A-Za-z0-9_-]{20})(?![A-Za-z0-9])")
 ASSIGNED = r"[=:]\s*[\"']?$"
 
 
@@ -95,24 +96,37 @@ def _tree(node, features: Column) -> Column:
 class SecretForest:
     """A random forest over finding features, applied as a column expression."""
 
-    def __init__(self, trees: list):
+    def __init__(self, trees: list, otherwise: float = 0.0):
         self.trees = trees
+        self.otherwise = otherwise
 
-    def score(self, features: Column) -> Column:
-        """Mean vote of the trees; 0 where there were no secrets to learn from."""
+    def score(self, found: Column, features: Column) -> Column:
+        """Mean vote of the trees, or ``otherwise`` without any; 1 for known key formats, whatever the trees say."""
         votes = [_tree(t, features) for t in self.trees]
-        return sum(votes[1:], votes[0]) / len(votes) if votes else F.lit(0.0)
+        mean = sum(votes[1:], votes[0]) / len(votes) if votes else F.lit(self.otherwise)
+        return F.when(found.rlike(KNOWN_FORMATS), 1.0).otherwise(mean)
 
 
 def train_secret_forest(labelled: DataFrame, sample_rows: int = 20_000, trees: int = 15, depth: int = 5) -> SecretForest:
-    """Train on up to ``sample_rows`` labelled findings (found, features, label), those that hash lowest."""
-    sample = (labelled.orderBy(F.xxhash64("found", "before"), "found", "before").limit(sample_rows)
-              .select("label", array_to_vector("features").alias("features")).persist())
+    """Train on up to ``sample_rows`` distinct findings (found, before, label) of each label, both weighing the same.
+
+    Of each label, the values that hash lowest are taken, each at one of its places. Where
+    all findings have one label there is nothing to tell apart, and that label is the score.
+    """
+    # Copied documents repeat their findings; each value counts once.
+    values = cut_lineage(labelled.groupBy("label", "found").agg(F.min(F.struct(F.xxhash64("before"), "before")).alias("at"))
+                         .select("label", "found", "at.before"))
+    drawn = [values.where(F.col("label") == label).orderBy(F.xxhash64("found"), "found").limit(sample_rows)
+             for label in (0.0, 1.0)]
+    sample = drawn[0].union(drawn[1]).select(
+        "label", array_to_vector(F.array(*finding_features(F.col("found"), F.col("before")))).alias("features")).persist()
     try:
-        if not sample.where("label = 1").head(1) or not sample.where("label = 0").head(1):
-            return SecretForest([])
+        rows = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+        if len(rows) < 2:
+            return SecretForest([], otherwise=max(rows, default=0.0))
+        weight = F.when(F.col("label") == 1, 1 / rows[1.0]).otherwise(1 / rows[0.0]) * sum(rows.values()) / 2
         forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=5, featureSubsetStrategy="sqrt",
-                                        minInstancesPerNode=2).fit(sample)
+                                        minInstancesPerNode=2, weightCol="weight").fit(sample.withColumn("weight", weight))
         return SecretForest([t._call_java("rootNode") for t in forest.trees])
     finally:
         sample.unpersist()
@@ -126,7 +140,7 @@ def _trained_on(docs: DataFrame) -> SecretForest:
 def secrets(text: str, forest: SecretForest, least: float = 0.5) -> Column:
     """The candidates of a text that the forest takes for secrets, with their score."""
     scored = F.transform(candidates(text), lambda c: F.struct(
-        c["found"].alias("found"), c["start"].alias("start"), forest.score(c["features"]).alias("score")))
+        c["found"].alias("found"), c["start"].alias("start"), forest.score(c["found"], c["features"]).alias("score")))
     return F.filter(scored, lambda c: c["score"] >= least)
 
 
