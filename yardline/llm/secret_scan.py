@@ -19,6 +19,7 @@ from yardline.llm.corpus import cut_lineage, read_table
 SYMBOLS = "A-Za-z0-9+/_-"
 CANDIDATE = rf"(?<![{SYMBOLS}])[{SYMBOLS}]{{16,}}+"
 NEAR_CHARS = 40
+SLICE = 256
 MASK = "[SECRET]"
 
 # Words that stand for a value or name it, rather than being random.
@@ -55,21 +56,45 @@ def finding_features(found: Column, before: Column) -> list[Column]:
         yes(before.rlike(OTHER_WORDS)))]
 
 
+def _given(value: Column, then) -> Column:
+    """``then`` of a value that is worked out once, however often ``then`` uses it."""
+    return F.transform(F.array(value), then)[0]
+
+
+def running_totals(numbers: Column) -> Column:
+    """For each number of an array the sum of those before it; slices keep the copied arrays short."""
+    def totals(of: Column, value) -> Column:
+        return F.aggregate(of, F.array(F.lit(0)), lambda done, x: F.concat(done, F.array(F.element_at(done, -1) + value(x))))
+
+    def joined(slices: Column) -> Column:
+        offsets = totals(slices, lambda s: F.element_at(s, -1))
+        return F.flatten(F.zip_with(slices, F.slice(offsets, 1, F.size(slices)), lambda s, offset: F.transform(
+            F.slice(s, 1, F.size(s) - 1), lambda x: x + offset)))
+
+    begins = F.sequence(F.lit(1), F.greatest(F.size(numbers), F.lit(1)), F.lit(SLICE))
+    return _given(F.transform(begins, lambda i: totals(F.slice(numbers, i, SLICE), lambda x: x)), joined)
+
+
 def candidates(text: str | Column) -> Column:
-    """The distinct candidates of a text, each with its place, its neighbourhood and its features."""
+    """Every occurrence of a candidate in a text, with its own place, neighbourhood and features."""
     text = F.coalesce(text if isinstance(text, Column) else F.col(text), F.lit(""))
 
-    def placed(found: Column) -> Column:
-        start = F.instr(text, found)
-        near = F.greatest(start - NEAR_CHARS, F.lit(1))
-        return F.struct(found.alias("found"), start.alias("start"), F.substring(text, near, start - near).alias("before"))
+    def placed(pieces: Column) -> Column:
+        # A piece is a candidate and the length of the gap before it.
+        begins = running_totals(F.transform(pieces, lambda p: p["gap"] + F.char_length(p["found"])))
+        return F.zip_with(pieces, begins, lambda p, begin: F.struct(p["found"].alias("found"), (begin + p["gap"] + 1).alias("start")))
 
     def measured(c: Column) -> Column:
-        return F.struct(c["found"].alias("found"), c["start"].alias("start"), c["before"].alias("before"),
-                        F.array(*finding_features(c["found"], c["before"])).alias("features"))
+        near = F.greatest(c["start"] - NEAR_CHARS, F.lit(1))
+        return _given(F.substring(text, near, c["start"] - near), lambda before: F.struct(
+            c["found"].alias("found"), c["start"].alias("start"), before.alias("before"),
+            F.array(*finding_features(c["found"], before)).alias("features")))
 
-    found = F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)))
-    return F.transform(F.transform(found, placed), measured)
+    found = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
+    gaps = F.transform(F.split(text, CANDIDATE), F.char_length)
+    pieces = _given(found, lambda f: F.zip_with(f, F.slice(gaps, 1, F.size(f)), lambda x, gap: F.struct(
+        x.alias("found"), gap.alias("gap"))))
+    return F.transform(_given(pieces, placed), measured)
 
 
 def label_findings(found: DataFrame) -> DataFrame:
@@ -138,7 +163,7 @@ def _trained_on(docs: DataFrame) -> SecretForest:
 
 
 def secrets(text: str, forest: SecretForest, least: float = 0.5) -> Column:
-    """The candidates of a text that the forest takes for secrets, with their score."""
+    """The occurrences of candidates that the forest takes for secrets, with their score."""
     scored = F.transform(candidates(text), lambda c: F.struct(
         c["found"].alias("found"), c["start"].alias("start"), forest.score(c["found"], c["features"]).alias("score")))
     return F.filter(scored, lambda c: c["score"] >= least)
@@ -147,8 +172,7 @@ def secrets(text: str, forest: SecretForest, least: float = 0.5) -> Column:
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in all documents: where each begins, how long it is and its hash, never the secret itself.
 
-    One row per document and distinct secret, at its first place (characters from 1). Null
-    and empty texts have none.
+    One row per occurrence (characters from 1). Null and empty texts have none.
     """
     docs = read_table(spark, data_dir, "documents").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = docs.select("doc_id", F.inline(secrets("text", _trained_on(docs))))
@@ -157,7 +181,10 @@ def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
-    """Replace every secret in the texts of ``docs`` by a mask; rows and other columns stay as they are."""
-    found = F.transform(secrets("text", _trained_on(docs)), lambda c: c["found"])
+    """Replace every secret in the texts of ``docs`` by a mask; rows and other columns stay as they are.
+
+    A value that is a secret in one place is masked in all places of that text.
+    """
+    found = F.array_distinct(F.transform(secrets("text", _trained_on(docs)), lambda c: c["found"]))
     masked = F.aggregate(found, F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(MASK)))
     return docs.withColumn("text", masked)
