@@ -1,6 +1,7 @@
 """Find credentials left in texts, with false positives removed by a random forest.
 
-Any long run of letters and digits is a candidate. A forest trained on labelled
+Any long run of letters and digits is a candidate, and so is any value assigned to a
+credential's name, whatever its length and symbols. A forest trained on labelled
 findings decides by its length, its changes between letters, digits and cases, how much
 of it dictionary words cover, whether it is part of a path, and the words beside it.
 Candidates are found, measured and judged within their own row by built-in
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from yardline.llm.corpus import cut_lineage, read_table
 
 SYMBOLS = "A-Za-z0-9+/_-"
-CANDIDATE = rf"(?<![{SYMBOLS}])[{SYMBOLS}]{{16,}}+"
+LONG = 16
 NEAR_CHARS = 40
 SLICE = 256
 MASK = "[SECRET]"
@@ -30,7 +31,16 @@ CREDENTIAL_WORDS = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|auth|beare
 OTHER_WORDS = r"(?i)(sha\d*|md5|commit|digest|checksum|hash|uuid|isbn|card|phone|order|invoice)\W*$"
 KNOWN_FORMATS = (r"(?<![A-Za-z0-9])(AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abpr]-[A-Za-z0-9-]{10,}"
                  r"|glpat-[A-Za-z0-9_-]{20})(?![A-Za-z0-9])")
-ASSIGNED = r"[=:]\s*[\"']?$"
+ASSIGNED = r"[=:]>?\s*[\"']?$"
+
+RUN = rf"(?<![{SYMBOLS}])[{SYMBOLS}]{{{LONG},}}+"
+# Just after an assignment to a name with a credential's word in it; the first part only saves time.
+AFTER_NAME = (r"(?<=[=:>\s\"'])(?<=[=:]>?\s{0,4}[\"']?)(?<=" + CREDENTIAL_WORDS.replace("(?i)(", "(?i:")
+              + r"[\w.-]{0,30}[\"']?\s{0,4}[=:]{1,2}>?\s{0,4}[\"']?)")
+# Up to the closing quote; without quotes up to white space, the next assignment or closing punctuation.
+QUOTED = r"""(?<=")[^"\r\n]++(?=")|(?<=')[^'\r\n]++(?=')"""
+BARE = r"""(?![=:>])(?:(?![&,;][\w-]{1,40}[=:]|[.,;:)\]}>]{0,4}(?:[\s"']|$))[^\s"'])++"""
+CANDIDATE = f"{AFTER_NAME}(?:{QUOTED}|{BARE})|{RUN}"
 
 
 def _count(text: Column, pattern: str) -> Column:
@@ -48,6 +58,8 @@ def finding_features(found: Column, before: Column) -> list[Column]:
         _count(found, r"[a-z](?=[A-Z])|[A-Z](?=[a-z])") / length,
         _count(found, r"\d") / length,
         _count(found, r"[A-Z]") / length,
+        _count(found, rf"[^\s{SYMBOLS}]") / length,
+        _count(found, r"\s") / length,
         F.size(F.array_distinct(F.split(found, ""))) / length,
         (length - F.char_length(rest)) / length,
         yes(found.contains("/") | before.rlike(r"[/\\.]$")),
@@ -100,7 +112,7 @@ def candidates(text: str | Column) -> Column:
 def label_findings(found: DataFrame) -> DataFrame:
     """Label findings that need no judgement: known key formats, and random values given to a credential's name."""
     named = (F.col("before").rlike(CREDENTIAL_WORDS + r".{0,12}$") & F.col("before").rlike(ASSIGNED)
-             & F.col("found").rlike(r"\d") & F.col("found").rlike("[A-Za-z]"))
+             & F.col("found").rlike(r"[\d!@#^?~]") & F.col("found").rlike("[A-Za-z]") & ~F.col("found").rlike(r"\s"))
     return found.withColumn("label", F.when(named | F.col("found").rlike(KNOWN_FORMATS), 1.0).otherwise(0.0))
 
 
@@ -183,8 +195,17 @@ def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def redact_secrets(docs: DataFrame) -> DataFrame:
     """Replace every secret in the texts of ``docs`` by a mask; rows and other columns stay as they are.
 
-    A value that is a secret in one place is masked in all places of that text.
+    A value that is a secret in one place is masked in all places of that text, short values
+    only where they are not part of a longer word.
     """
     found = F.array_distinct(F.transform(secrets("text", _trained_on(docs)), lambda c: c["found"]))
-    masked = F.aggregate(found, F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(MASK)))
+    longest_first = F.array_sort(found, lambda a, b: F.char_length(b) - F.char_length(a))
+
+    def mask(text: Column, secret: Column) -> Column:
+        quoted = F.concat(F.lit(r"\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+        alone = F.concat(F.lit("(?<![A-Za-z0-9])"), quoted, F.lit("(?![A-Za-z0-9])"))
+        return (F.when(F.char_length(secret) < LONG, F.regexp_replace(text, alone, F.lit(MASK)))
+                .otherwise(F.replace(text, secret, F.lit(MASK))))
+
+    masked = F.aggregate(longest_first, F.col("text"), mask)
     return docs.withColumn("text", masked)
