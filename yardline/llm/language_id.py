@@ -117,12 +117,11 @@ class ByteConvNet:
                     p -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
 
 
-def train_language_model(labelled: DataFrame, docs_per_language: int = 600) -> ByteConvNet | None:
-    """Fit the network on up to ``docs_per_language`` texts of each value of lang.
+def labelled_pieces(labelled: DataFrame, docs_per_language: int) -> pd.DataFrame:
+    """Up to ``docs_per_language`` texts with a letter (piece) of each value of lang.
 
     ``labelled`` has doc_id, text and lang. The texts are those whose doc_id hashes lowest;
-    of each, up to ``SAMPLE_CHARS`` characters from its middle are used. None without any
-    labelled text.
+    of each, up to ``SAMPLE_CHARS`` characters from its middle are used.
     """
     middle = F.greatest(F.lit(1), ((F.char_length("text") - SAMPLE_CHARS) / 2).cast("int"))
     by_hash = Window.partitionBy("lang").orderBy("draw", "piece")
@@ -131,9 +130,33 @@ def train_language_model(labelled: DataFrame, docs_per_language: int = 600) -> B
                       F.substring(F.col("text"), middle, F.lit(SAMPLE_CHARS)).alias("piece"))
               .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= docs_per_language)
               .select("lang", "piece").toPandas().sort_values(["lang", "piece"]))
-    sample = sample[[LETTER.search(t) is not None for t in sample["piece"]]]
+    return sample[[LETTER.search(t) is not None for t in sample["piece"]]]
+
+
+def garbled(pieces: pd.Series) -> pd.DataFrame:
+    """Text of no language made from ``pieces``: in turn their characters shuffled, and random ASCII characters."""
+    rng = np.random.default_rng(2)
+    made = []
+    for i, piece in enumerate(pieces):
+        if i % 2:
+            made.append("".join(rng.permutation(list(piece))))
+        else:
+            # Half of the spaces stay, so that runs are of all lengths.
+            noise = rng.integers(33, 127, len(piece))
+            made.append("".join(" " if c == " " and n % 2 else chr(n) for c, n in zip(piece, noise, strict=True)))
+    return pd.DataFrame({"lang": UNKNOWN, "piece": made})
+
+
+def train_language_model(labelled: DataFrame, docs_per_language: int = 600, with_garbled: bool = False) -> ByteConvNet | None:
+    """Fit the network on the ``labelled_pieces``; None if there are none.
+
+    ``with_garbled`` adds as much text of no language, which the network learns as ``und``.
+    """
+    sample = labelled_pieces(labelled, docs_per_language)
     if sample.empty:
         return None
+    if with_garbled:
+        sample = pd.concat([sample, garbled(sample["piece"])], ignore_index=True)
     languages = sorted(sample["lang"].unique())
     windows = [byte_windows(t.encode()) for t in sample["piece"]]
     labels = np.repeat([languages.index(x) for x in sample["lang"]], [len(w) for w in windows])
@@ -142,16 +165,22 @@ def train_language_model(labelled: DataFrame, docs_per_language: int = 600) -> B
     return model
 
 
+def mean_odds(model: ByteConvNet, texts: list[str]) -> np.ndarray:
+    """Probability of each language for each text, the mean over all its windows."""
+    if not texts:
+        return np.zeros((0, len(model.languages)))
+    groups = [byte_windows(t.encode()) for t in texts]
+    odds = model.predict(np.concatenate(groups))
+    starts = np.cumsum([0, *map(len, groups)])[:-1]
+    return np.add.reduceat(odds, starts, axis=0) / np.array([[len(g)] for g in groups])
+
+
 def predict_language(model: ByteConvNet | None, texts: pd.Series) -> pd.DataFrame:
     """Language and its mean probability over all windows of each text."""
-    found, groups = [(UNKNOWN, 0.0)] * len(texts), []
+    found = [(UNKNOWN, 0.0)] * len(texts)
     known = [i for i, t in enumerate(texts) if model is not None and t is not None and LETTER.search(t)]
-    groups = [byte_windows(texts.iloc[i].encode()) for i in known]
-    if groups:
-        odds = model.predict(np.concatenate(groups))
-        starts = np.cumsum([0, *map(len, groups)])[:-1]
-        means = np.add.reduceat(odds, starts, axis=0) / np.array([[len(g)] for g in groups])
-        for i, mean in zip(known, means, strict=True):
+    if known:
+        for i, mean in zip(known, mean_odds(model, [texts.iloc[i] for i in known]), strict=True):
             best = int(mean.argmax())
             found[i] = (model.languages[best], float(min(1.0, mean[best])))
     return pd.DataFrame(found, columns=["lang_pred", "score"])
@@ -185,8 +214,41 @@ def identify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(bare, model).select("doc_id", held_out("doc_id").alias("held_out"), "language.*")
 
 
+def readable_score(model: ByteConvNet, texts: list[str]) -> np.ndarray:
+    """Probability that each text is in any of the model's languages rather than garbled."""
+    return 1 - mean_odds(model, texts)[:, model.languages.index(UNKNOWN)]
+
+
+def least_readable_score(model: ByteConvNet, labelled: DataFrame, docs_per_language: int = 600) -> float:
+    """The score below which texts count as garbled: a half, or less if over one in a thousand of ``labelled`` would go.
+
+    Without labelled texts to check it on, no text counts as garbled.
+    """
+    known = labelled_pieces(labelled.where(F.col("lang") != UNKNOWN), docs_per_language)["piece"].tolist()
+    return min(0.5, float(np.quantile(readable_score(model, known), 0.001, method="lower"))) if known else 0.0
+
+
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """Drop documents without a recognisable language, all else unchanged."""
-    model = train_language_model(docs.where(~held_out("doc_id")))
+    """Drop documents without a recognisable language, all else unchanged.
+
+    Those are null texts, texts without a letter, and texts that a network trained on three
+    quarters of the labelled documents, and checked on the others, takes for garbled. If
+    there is nothing to train on, all texts with a letter stay.
+    """
+    model = train_language_model(docs.where(~held_out("doc_id")), with_garbled=True)
+    least = 0.0 if model is None else least_readable_score(model, docs.where(held_out("doc_id")))
+
+    def readable(texts: pd.Series) -> np.ndarray:
+        keep = np.array([t is not None and LETTER.search(t) is not None for t in texts], dtype=bool)
+        if least > 0:
+            keep[keep] = readable_score(model, texts[keep].tolist()) >= least
+        return keep
+
+    @F.pandas_udf("boolean")
+    def recognised(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            parts = [readable(texts.iloc[i:i + 200]) for i in range(0, len(texts), 200)]
+            yield pd.Series(np.concatenate(parts) if parts else [], dtype=bool)
+
     rows = docs.select("text", F.struct("*").alias("row"))
-    return identify_languages(rows, model).where(F.col("language.lang_pred") != UNKNOWN).select("row.*")
+    return rows.withColumn("recognised", recognised("text")).where("recognised").select("row.*")
