@@ -16,7 +16,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yardline.llm.components import connected_components
@@ -137,6 +137,19 @@ def near_links(prints: DataFrame, radius: int, bucket_rows: int = BUCKET_ROWS) -
     return links
 
 
+def with_fingerprints(docs: DataFrame, shingle: int, *more: Column) -> DataFrame:
+    """doc_id, fingerprint (print) and the columns ``more`` of every row of ``docs``."""
+    fingerprint = F.pandas_udf(lambda texts: pd.Series([simhash(t, shingle) for t in texts], dtype="int64"), "long")
+    return cut_lineage(docs.select(F.col("doc_id").cast("long").alias("doc_id"), fingerprint("text").alias("print"), *more))
+
+
+def with_roots(firsts: DataFrame, radius: int) -> DataFrame:
+    """Name the group of each distinct fingerprint (print, first) by one of its fingerprints (root)."""
+    roots = connected_components(near_links(firsts.select("print"), radius))
+    return (firsts.join(roots, F.col("print") == F.col("node"), "left")
+            .select("print", "first", F.coalesce("root", "print").alias("root")))
+
+
 def near_duplicates(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``radius`` bits.
 
@@ -145,12 +158,8 @@ def near_duplicates(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
     shorter texts than one shingle count as one. Repeated rows each get a row, a null doc_id
     never names a group unless it is alone, other columns are ignored, no rows give no rows.
     """
-    fingerprint = F.pandas_udf(lambda texts: pd.Series([simhash(t, shingle) for t in texts], dtype="int64"), "long")
-    marked = cut_lineage(docs.select(F.col("doc_id").cast("long").alias("doc_id"), fingerprint("text").alias("print")))
-    firsts = marked.groupBy("print").agg(F.min("doc_id").alias("first"))
-    roots = connected_components(near_links(firsts.select("print"), radius))
-    placed = (firsts.join(roots, F.col("print") == F.col("node"), "left")
-              .select("print", "first", F.coalesce("root", "print").alias("root")))
+    marked = with_fingerprints(docs, shingle)
+    placed = with_roots(marked.groupBy("print").agg(F.min("doc_id").alias("first")), radius)
     groups = placed.groupBy("root").agg(F.min("first").alias("component_id"))
     named = placed.join(groups, "root").select("print", "component_id")
     return marked.join(named, "print").select(
@@ -160,13 +169,17 @@ def near_duplicates(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
 def keep_one_of_each(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
     """Keep the document with the smallest doc_id of each near-duplicate group, columns unchanged.
 
-    Of rows that share that doc_id, one stays.
+    A null doc_id comes last; among texts under one doc_id a hash decides, so that every
+    group keeps exactly one row.
     """
-    chosen = (near_duplicates(docs, shingle, radius).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-              .select(F.col("doc_id").alias("kept")).distinct())
-    rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.struct("*").alias("row"))
-    one = Window.partitionBy("id").orderBy(F.xxhash64("row.text"))
-    return (rows.join(chosen, F.col("id").eqNullSafe(F.col("kept")), "leftsemi")
+    marked = with_fingerprints(docs, shingle, F.xxhash64("text").alias("text_hash"))
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    groups = with_roots(marked.groupBy("print").agg(F.min(rank).alias("first")), radius).groupBy("root")
+    chosen = groups.agg(F.min("first").alias("first")).select(
+        F.col("first.doc_id").alias("kept"), F.col("first.text_hash").alias("kept_hash"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"), F.struct("*").alias("row"))
+    one = Window.partitionBy("id", "hash").orderBy("hash")
+    return (rows.join(chosen, F.col("id").eqNullSafe(F.col("kept")) & (F.col("hash") == F.col("kept_hash")), "leftsemi")
             .withColumn("nth", F.row_number().over(one)).where("nth = 1").select("row.*"))
 
 
