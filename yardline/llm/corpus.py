@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StringType, StructField, StructType
 
 from yardline.session import checkpoint_root
 
@@ -62,3 +66,36 @@ def sorted_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[
 def has_word(text: str) -> bool:
     """Whether a text holds any word."""
     return re.search(WORD_PATTERN, text) is not None
+
+
+def digest_runs(rows: DataFrame, keys: list[str], text: str, separator: str) -> DataFrame:
+    """SHA-256 (lowercase hex) of each key's texts joined by ``separator``, as column sha256.
+
+    The rows of one key must lie together in one partition, in the order to be hashed. They
+    are read as a stream, so a key may hold more text than memory.
+    """
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, state = None, None
+        for batch in batches:
+            found = []
+            for *key, value in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if key != last:
+                    if state is not None:
+                        found.append([*last, state.hexdigest()])
+                    last, state = key, hashlib.sha256()
+                else:
+                    state.update(separator.encode())
+                state.update(value.encode())
+            yield arrow_batch(found, schema)
+        if state is not None:
+            yield arrow_batch([[*last, state.hexdigest()]], schema)
+
+    picked = rows.select(*keys, text)
+    spark_schema = StructType([*picked.schema.fields[:-1], StructField("sha256", StringType())])
+    schema = to_arrow_schema(spark_schema)
+    return picked.mapInArrow(digest, spark_schema)
+
+
+def arrow_batch(rows: list[list], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True) if rows else [[] for _ in schema]
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
