@@ -21,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yardline.llm.corpus import WORD_PATTERN, arrow_batch, cut_lineage
+from yardline.llm.corpus import WORD_PATTERN, arrow_batch, stored
 
 REROLE, DELETE, INSERT, TRUNCATED = 2, 3, 2, 1
 BLOCK_TURNS = 32
+SOUND_ENDS = ("", "a")
 ROLES = {"u": "user", "a": "assistant"}
 # Turns as the alignment sees them: s, u, a or o (any other role), in capitals where the
 # text is cut off, and x for turns that have to go.
@@ -76,8 +77,11 @@ def _align(block: str, target: str, bound: float) -> tuple[int, str] | None:
 
 
 @lru_cache(maxsize=100_000)
-def _best_edits(block: str, before: str) -> dict[str, tuple[int, str]]:
-    """Cheapest edits of a block that follows the initial ``before``, by the initial it ends with."""
+def _best_edits(block: str, before: str, is_last: bool) -> dict[str, tuple[int, str]]:
+    """Cheapest edits of a block that follows the initial ``before``, by the initial it ends with.
+
+    The last block has one entry, for the best sound ending.
+    """
     best: dict[str, tuple[int, str]] = {}
     rows = len(block)
     longest = rows + DELETE * rows // INSERT + 2
@@ -87,7 +91,11 @@ def _best_edits(block: str, before: str) -> dict[str, tuple[int, str]]:
             targets.append("s" + _target("s", length - 1))
         for target in targets:
             last = target[-1:] or before
-            bound = best[last][0] if last in best else float("inf")
+            if is_last:
+                if last not in SOUND_ENDS:
+                    continue
+                last = ""
+            bound = best[last][0] if last in best else DELETE * rows + INSERT * length
             found = _align(block, target, bound) if _drift(rows, length) <= bound else None
             if found and (last not in best or found < best[last]):
                 best[last] = found
@@ -97,15 +105,16 @@ def _best_edits(block: str, before: str) -> dict[str, tuple[int, str]]:
 def cheapest_edits(turns: str) -> tuple[int, str]:
     """Cost and edits that bring a conversation, one letter a turn, into the grammar."""
     reached = {"": (0, "")}
-    for k in range(0, len(turns), BLOCK_TURNS):
+    for k in range(0, max(len(turns), 1), BLOCK_TURNS):
         ahead: dict[str, tuple[int, str]] = {}
         for before, (cost, edits) in reached.items():
-            for last, (more, next_edits) in _best_edits(turns[k:k + BLOCK_TURNS], before).items():
+            options = _best_edits(turns[k:k + BLOCK_TURNS], before, k + BLOCK_TURNS >= len(turns))
+            for last, (more, next_edits) in options.items():
                 way = (cost + more, edits + next_edits)
                 if last not in ahead or way < ahead[last]:
                     ahead[last] = way
         reached = ahead
-    return min(reached[last] for last in ("", "a") if last in reached)
+    return reached[""]
 
 
 def ordered_turns(turns: DataFrame) -> DataFrame:
@@ -205,5 +214,5 @@ def repair_conversations(turns: DataFrame, audits: DataFrame) -> DataFrame:
 
 def audit_and_repair(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The audits of all conversations, worked out once, and the repaired turns."""
-    audits = cut_lineage(audit_conversations(turns))
+    audits = stored(audit_conversations(turns), "audits")
     return audits, repair_conversations(turns, audits)

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yardline.llm.corpus import cut_lineage, digest_runs
+from yardline.llm.corpus import digest_runs, stored
 
 VALUES = ("n_leaves", "saved_tokens")
 
@@ -37,28 +37,31 @@ def prefix_rows(turns: DataFrame, members: DataFrame) -> DataFrame:
     A prefix's key combines the hashes of its turns and their places, so it is built up turn
     by turn. ``below`` counts the conversation's rows from this depth on.
     """
-    rows = turns.where(F.col("conv_id").isNotNull()).select(
-        F.col("conv_id").cast("long").alias("conv_id"), "turn", F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"))
-    order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_first(), "role", "text")
+    rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.lit(1).alias("is_turn"),
+                        F.col("turn").cast("long").alias("turn"), F.coalesce("role", F.lit("")).alias("role"),
+                        F.coalesce("text", F.lit("")).alias("text"))
+    listed = members.select(F.col("conv_id").cast("long").alias("conv_id"), F.lit(0).alias("is_turn"),
+                            F.lit(None).cast("long").alias("turn"), F.lit("").alias("role"), F.lit("").alias("text"))
+    whole = Window.partitionBy("conv_id")
+    order = whole.orderBy("is_turn", F.col("turn").asc_nulls_first(), "role", "text")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = rows.withColumn("depth", F.row_number().over(order)).select(
-        "*", *[h.alias(f"h{i}") for i, h in enumerate(_hashes())])
-    keyed = numbered.select(
-        "conv_id", "depth", F.length("text").alias("chars"),
-        *[F.bit_xor(f"h{i}").over(so_far).alias(f"k{i}") for i in (0, 1)], "h0", "h1",
-        (F.count("*").over(Window.partitionBy("conv_id")) - F.col("depth") + 1).alias("below"))
-    prefixes = keyed.select("conv_id", "depth", "k0", "k1", F.col("k0").bitwiseXOR(F.col("h0")).alias("p0"),
-                            F.col("k1").bitwiseXOR(F.col("h1")).alias("p1"), "chars", "below")
+    numbered = rows.unionByName(listed).where(F.col("conv_id").isNotNull()).select(
+        "*", F.row_number().over(order).alias("place"), F.sum("is_turn").over(so_far).cast("int").alias("depth"),
+        F.sum("is_turn").over(whole).alias("turns"))
+    hashed = numbered.select("*", *[F.when(F.col("is_turn") == 1, h).otherwise(0).alias(f"h{i}")
+                                    for i, h in enumerate(_hashes())])
+    keyed = hashed.select("*", *[F.bit_xor(f"h{i}").over(so_far).alias(f"k{i}") for i in (0, 1)])
+    none = F.lit(0).cast("long")
+    names = ("depth", "k0", "k1", "p0", "p1", "chars", "below")
 
-    def at_root(ids: DataFrame, below: Column) -> DataFrame:
-        zero = F.lit(0).cast("long")
-        return ids.select("conv_id", F.lit(0).alias("depth"), zero.alias("k0"), zero.alias("k1"), zero.alias("p0"),
-                          zero.alias("p1"), F.lit(0).alias("chars"), below.cast("long").alias("below"))
+    def row(*values: Column) -> Column:
+        return F.struct(*[v.alias(n) for v, n in zip(values, names, strict=True)])
 
-    ids = members.where(F.col("conv_id").isNotNull()).select(F.col("conv_id").cast("long").alias("conv_id")).distinct()
-    return (prefixes.unionByName(at_root(prefixes.where("depth = 1"), F.col("below") + 1))
-            .unionByName(at_root(ids.join(rows, "conv_id", "left_anti"), F.lit(1))))
+    root = row(F.lit(0), none, none, none, none, F.lit(0), F.col("turns") + 1)
+    own = row(F.col("depth"), F.col("k0"), F.col("k1"), F.col("k0").bitwiseXOR(F.col("h0")),
+              F.col("k1").bitwiseXOR(F.col("h1")), F.length("text"), F.col("turns") - F.col("depth") + 1)
+    both = F.array(F.when(F.col("place") == 1, root), F.when(F.col("is_turn") == 1, own))
+    return keyed.select("conv_id", F.inline(F.filter(both, lambda r: r.isNotNull())))
 
 
 def subtree_sums(parents: list[int], sizes: list[int], values: list[list[int]]) -> list[list[int]]:
@@ -144,24 +147,26 @@ def subtree_totals(nodes: DataFrame, lines: DataFrame, most_rows: int) -> DataFr
     root = nodes.where("depth = 0").select("conv_id", "size").first()
     if root is None:
         return nodes.select("conv_id", "depth", *VALUES)
-    left = nodes.select("conv_id", "depth", "parent_conv_id", "size", *VALUES, F.lit(root["conv_id"]).alias("top_conv"),
-                        F.lit(0).alias("top_depth"))
+    heavy = nodes.select(
+        "conv_id", "depth", "parent_conv_id", "size", *VALUES, F.lit(root["conv_id"]).alias("top_conv"),
+        F.lit(0).alias("top_depth"), F.lit(root["size"]).alias("whole"))
+    if root["size"] > most_rows:
+        heavy = stored(heavy, "trie-parts")
     small, gains = [], []
-    while True:
-        whole = left.where("conv_id = top_conv and depth = top_depth").select(
+    while root["size"] > most_rows and not heavy.isEmpty():
+        parts, path = (stored(df, "trie-parts") for df in _cut_at_centroids(heavy, lines))
+        gains.append(path)
+        whole = parts.where("conv_id = top_conv and depth = top_depth").select(
             "top_conv", "top_depth", F.col("size").alias("whole"))
-        sized = left.join(whole, ["top_conv", "top_depth"])
-        small.append(sized.where(F.col("whole") <= most_rows).drop("whole"))
-        heavy = cut_lineage(sized.where(F.col("whole") > most_rows))
-        if heavy.isEmpty():
-            break
-        parts, path = _cut_at_centroids(heavy, lines)
-        left = cut_lineage(parts)
-        gains.append(cut_lineage(path))
+        sized = parts.join(whole, ["top_conv", "top_depth"])
+        small.append(sized.where(F.col("whole") <= most_rows))
+        heavy = sized.where(F.col("whole") > most_rows)
     buckets = 2 * (root["size"] // most_rows) + 1
-    within = (reduce(DataFrame.unionByName, small)
+    within = (reduce(DataFrame.unionByName, small or [heavy])
               .groupBy(F.pmod(F.xxhash64("top_conv", "top_depth"), F.lit(buckets)).alias("bucket"))
               .applyInPandas(_sum_components, "conv_id long, depth int, n_leaves long, saved_tokens long"))
+    if not gains:
+        return within
     return reduce(DataFrame.unionByName, gains, within).groupBy("conv_id", "depth").agg(
         *[F.sum(v).alias(v) for v in VALUES])
 
@@ -169,8 +174,8 @@ def subtree_totals(nodes: DataFrame, lines: DataFrame, most_rows: int) -> DataFr
 def prefix_trie(turns: DataFrame, members: DataFrame, most_rows: int = 50_000) -> DataFrame:
     """The trie of all conversations' first turns, one row per node.
 
-    ``turns`` has conv_id, turn, role and text; ``members`` the conv_id of every
-    conversation, those without turns included. Returns conv_id (smallest member), depth,
+    ``turns`` has conv_id, turn, role and text; ``members`` the conv_id of conversations
+    that may have no turns. Returns conv_id (smallest member), depth,
     parent_conv_id (null for the root), n_convs (members), n_children, n_leaves (childless
     nodes in the subtree), saved_tokens (characters that later members need not store or
     compute again, over the subtree) and ends_sha256 (hash of the ids, in order and joined
@@ -181,7 +186,7 @@ def prefix_trie(turns: DataFrame, members: DataFrame, most_rows: int = 50_000) -
     empty; repeated turns count one by one; rows without a conv_id are left out; other
     columns are ignored; no conversations give no rows.
     """
-    prefixes = cut_lineage(prefix_rows(turns, members))
+    prefixes = stored(prefix_rows(turns, members), "prefixes")
     key = ["depth", "k0", "k1"]
     grouped = prefixes.groupBy(*key, "p0", "p1").agg(
         F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"), F.min("chars").alias("chars"),
@@ -191,15 +196,15 @@ def prefix_trie(turns: DataFrame, members: DataFrame, most_rows: int = 50_000) -
     children = grouped.where("depth > 0").groupBy(
         (F.col("depth") - 1).alias("depth"), F.col("p0").alias("k0"), F.col("p1").alias("k1")).agg(
         F.count("*").alias("n_children"))
-    nodes = cut_lineage(
+    nodes = stored(
         grouped.join(above, ["depth", "p0", "p1"], "left").join(children, key, "left").select(
             *key, "conv_id", "parent_conv_id", "n_convs", F.coalesce("n_children", F.lit(0)).cast("long").alias("n_children"),
             "size", F.col("n_children").isNull().cast("long").alias("n_leaves"),
-            ((F.col("n_convs") - 1) * F.col("chars")).alias("saved_tokens")))
+            ((F.col("n_convs") - 1) * F.col("chars")).alias("saved_tokens")), "trie-nodes")
     along = prefixes.join(nodes.select(*key, F.col("conv_id").alias("node_conv")), key)
-    lines = cut_lineage(along.select(
+    lines = stored(along.select(
         F.col("conv_id").alias("line"), F.col("depth").alias("line_depth"), "node_conv",
-        F.lead("node_conv").over(Window.partitionBy("conv_id").orderBy("depth")).alias("next_conv")))
+        F.lead("node_conv").over(Window.partitionBy("conv_id").orderBy("depth")).alias("next_conv")), "trie-lines")
     ends = (lines.where("next_conv is null")
             .select(F.col("node_conv").alias("conv_id"), F.col("line_depth").alias("depth"), "line",
                     F.col("line").cast("string").alias("id"))

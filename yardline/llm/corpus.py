@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
-from yardline.session import checkpoint_root
+from yardline.session import checkpoint_root, scratch_folder
 
 # White space as ASCII defines it: words are runs of anything else.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -31,6 +31,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder of the shared checkpoint folder, computing it once, and read it back."""
+    folder = scratch_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def utf8_bytes(text: str | Column) -> Column:
     """Length of a text in UTF-8 bytes; null counts as empty."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")

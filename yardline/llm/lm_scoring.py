@@ -24,11 +24,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardline.llm.corpus import read_table
+from yardline.llm.corpus import read_table, stored
 from yardline.llm.word_lattice import Vocabulary
-from yardline.session import scratch_folder
 
-FREQUENT = 200_000
+FREQUENT = 1_000_000
 MOST_COMPONENTS = 8
 HELD_WORDS = 500_000
 LOG_10 = math.log(10)
@@ -205,10 +204,8 @@ def score_texts(docs: DataFrame, learn: Column, vocabulary: bytes, label: str =
                        F.col(label).alias("label"), F.coalesce(learn, F.lit(False)).alias("learn"))
     number, sizes = component_of(rows.where("learn"), "label")
     k = len(sizes)
-    folder = scratch_folder(docs.sparkSession, "word-counts")
-    count_training_words(rows.select("text", F.when(F.col("learn"), number).otherwise(-1).alias("component")), k) \
-        .write.parquet(folder)
-    counts = docs.sparkSession.read.parquet(folder)
+    counts = stored(count_training_words(
+        rows.select("text", F.when(F.col("learn"), number).otherwise(-1).alias("component")), k), "word-counts")
     every = sum((F.col(f"c{i}") for i in range(k)), F.lit(0))
     totals = counts.agg(*[F.sum(f"c{i}") for i in range(k)], *[F.count_if(F.col(f"c{i}") > 0) for i in range(k)],
                         F.count_if(every > 0)).first()
