@@ -50,6 +50,18 @@ PROJECTION_WEIGHTS: dict[str, float] = {
     "rec_rectd": 6,
 }
 
+# Canonical stat name -> projection stat-map key; projected fumbles have a column of their own.
+PROJECTED_STATS: dict[str, str] = {
+    "pass_yds": "pass_passyds",
+    "pass_tds": "pass_passtd",
+    "pass_ints": "pass_int",
+    "rush_yds": "rush_rushyds",
+    "rush_tds": "rush_rushtd",
+    "rec_rec": "rec_receptions",
+    "rec_yds": "rec_recyds",
+    "rec_tds": "rec_rectd",
+}
+
 # Starting slots per position; no flex slot.
 DEFAULT_STARTERS: dict[str, int] = {"QB": 1, "RB": 2, "WR": 2, "TE": 1}
 
