@@ -6,10 +6,13 @@ from yardline.plans import (
     adp,
     boards,
     directory,
+    drafts,
+    form,
     identity,
     leagues,
     monitoring,
     projections,
+    rosters,
     scoring,
     season,
     storage,
@@ -90,4 +93,15 @@ QUERIES = {
     "league_scored_vor": leagues.league_scored_vor,
     "leagues_without_rules": leagues.leagues_without_rules,
     "weekly_rest_of_season": projections.weekly_rest_of_season,
+    "adp_name_candidates": adp.adp_name_candidates,
+    "adp_value_curve": adp.adp_value_curve,
+    "league_power_ratings": leagues.league_power_ratings,
+    "waiver_pickups": rosters.waiver_pickups,
+    "trade_finder": rosters.trade_finder,
+    "roster_moves": rosters.roster_moves,
+    "next_season_projection": drafts.next_season_projection,
+    "draft_backtest": drafts.draft_backtest,
+    "totals_as_of": form.totals_as_of,
+    "role_changes": form.role_changes,
+    "teammate_correlation": form.teammate_correlation,
 }

@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardline.functions.numbers import POINTS_DECIMAL
 from yardline.operators import boards
+from yardline.operators.curves import value_curve
 from yardline.operators.identity import build_crosswalk
-from yardline.plans.season import season_vor_for
+from yardline.operators.names import name_candidates
+from yardline.plans.season import season_totals_for, season_vor_for
 from yardline.sources import feeds
 from yardline.sources.landed import Landed
 from yardline.sources.tables import read_adp_file
@@ -129,3 +132,22 @@ def adp_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     return moved.select(
         "source", F.col("season").cast("smallint").alias("season"), "player_id", "fetches",
         "first_adp", "latest_adp", (F.col("latest_adp") - F.col("first_adp")).alias("adp_change"))
+
+
+def adp_name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The players that draft-position names without an exact match probably mean."""
+    landed = Landed(spark, data_dir)
+    names = feeds.adp_entries(landed.adp_responses).select("season", F.col("full_name").alias("adp_name"))
+    return name_candidates(names, build_crosswalk(landed.roster_seasons))
+
+
+def adp_value_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season points that each position returned by draft position, over all seasons with totals."""
+    landed = Landed(spark, data_dir)
+    totals = season_totals_for(landed)
+    usable = (F.col("adp") > 0) & (F.col("adp") < float("inf"))
+    picks = (adp_table(landed.adp_responses, landed.roster_seasons).where(usable)
+             .join(F.broadcast(totals.select("season").distinct()), "season")
+             .join(totals, ["season", "player_id"], "left"))
+    return value_curve(picks.select("source", "position", "adp", F.coalesce(
+        F.col("fantasy_pts_season").cast(POINTS_DECIMAL), F.lit(0)).cast(POINTS_DECIMAL).alias("pts")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardline.operators import leagues as ops
+from yardline.operators.curves import power_ratings
 from yardline.operators.identity import build_crosswalk, crosswalk_by_sleeper_id
 from yardline.operators.sketches import top_started
 from yardline.plans.weekly import weekly_stats
@@ -47,6 +48,12 @@ def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.league_standings(matchup_results(spark, data_dir))
 
 
+def league_power_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings of every league's rosters by winning margins, corrected for their opponents."""
+    results = matchup_results(spark, data_dir)
+    return power_ratings(results, ops.league_standings(results))
+
+
 def player_start_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many leagues roster and start each player, per week."""
     return ops.player_start_share(ingest_league_matchups(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -31,22 +31,24 @@ def distinct_lines(stat_lines: DataFrame) -> DataFrame:
 
 
 def weekly_stats(stat_lines: DataFrame, roster_seasons: DataFrame,
-                 weeks: Iterable[int] | None = None, *, keep_line_id: bool = False) -> DataFrame:
+                 weeks: Iterable[int] | None = None, *, keep_line_id: bool = False,
+                 keep: Sequence[str] = ()) -> DataFrame:
     """The actual_weekly rows: listed weeks, canonical stats, league-host ids.
 
     One row per distinct line_id of the listed weeks (default 1-18); a
     correction of a player-week is its own row. ``player_id`` comes from the
     season's crosswalk by normalized id, null when nothing matches. Filters
     run first so they reach the scan; the crosswalk join is planned by
-    adaptive execution (broadcast while the crosswalk is small).
+    adaptive execution (broadcast while the crosswalk is small). ``keep`` names
+    further feed columns to pass through.
     """
     feed = resolve_id_column(stat_lines, STATS_ID_PREFERENCE)
-    wanted = ["line_id", "gsis_id", "season", "week",
+    wanted = ["line_id", "gsis_id", "season", "week", *keep,
               *[c for c in FEED_STAT_COLUMNS if c in feed.columns]]
     lines = distinct_lines(filter_weeks(feed.select(*wanted), weeks))
     lines = canonical_stats(resolve_id_column(lines, STATS_ID_PREFERENCE))
     joined = join_stats_crosswalk(lines, id_map=stats_id_map(roster_seasons))
-    cols = (["line_id"] if keep_line_id else []) + list(ACTUAL_WEEKLY_COLUMNS)
+    cols = (["line_id"] if keep_line_id else []) + list(ACTUAL_WEEKLY_COLUMNS) + list(keep)
     return conform_types(joined.select(*cols))
 
 
