@@ -34,6 +34,7 @@ from yardline.schemas import (
 from yardline.sources import feeds
 from yardline.sources.tables import path_exists
 from yardline.streaming.merge import merge_into, merge_versioned, read_versioned
+from yardline.streaming.store import VersionedTable, in_partitions
 
 # Stored projection rows also carry the member key and the fetch that
 # produced them, so a later fetch can replace them.
@@ -99,12 +100,14 @@ def stream_weekly_stats(spark: SparkSession, landing: str, roster_seasons: DataF
     out = conform_types(weekly.select("line_id", *ACTUAL_WEEKLY_COLUMNS))
 
     def add_new(batch: DataFrame, batch_id: int) -> None:
-        new = batch.distinct()
+        new = batch.distinct().persist()
+        lines = new
         if path_exists(batch.sparkSession, out_path):
             keys = ["season", "week", "line_id"]
             stored = batch.sparkSession.read.schema(out.select(*keys).schema).parquet(out_path)
-            new = new.join(stored, keys, "left_anti")
-        new.write.mode("append").partitionBy("season", "week").parquet(out_path)
+            lines = new.join(stored.where(in_partitions(new, ["season", "week"])), keys, "left_anti")
+        lines.write.mode("append").partitionBy("season", "week").parquet(out_path)
+        new.unpersist()
 
     return _run(out.writeStream.foreachBatch(add_new), checkpoint, available_now, interval)
 
@@ -206,5 +209,15 @@ def stream_league_matchups(spark: SparkSession, landing: str, out_path: str, che
 
 def stored_league_matchups(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of the table that ``stream_league_matchups`` keeps."""
-    return read_versioned(spark, path, ROSTER_WEEKLY_STORE, MATCHUP_VERSIONS, ["league_id", "week"],
+    return read_versioned(spark, path, ROSTER_WEEKLY_STORE, MATCHUP_VERSIONS, ["season", "week"], ["league_id", "week"],
                           ["fetched_at", "response_id"]).select(*ROSTER_WEEKLY.fieldNames())
+
+
+def stored_projections(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the table that ``stream_projections`` keeps."""
+    return VersionedTable(spark, path, PROJECTION_STORE, ["season", "week"]).read().select(*PROJECTION_WEEKLY.fieldNames())
+
+
+def stored_season_totals(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the table that ``stream_season_totals`` keeps."""
+    return VersionedTable(spark, path, TOTALS, ["season"]).read()

@@ -1,10 +1,8 @@
 """Merge a micro-batch into a partitioned Parquet table.
 
-Only the partitions a batch touches are read and rewritten (dynamic
-partition overwrite). The merged rows are checkpointed to the shared
-checkpoint folder before the rewrite, which cuts the lineage back to the
-partitions being replaced. The merge is idempotent: replaying a batch after a
-failure produces the same table.
+Only the partitions a batch touches are read and written again, each time into
+new files that take the old ones' place when they are complete. A batch can
+therefore fail at any point and be replayed, with the same table as result.
 """
 
 from __future__ import annotations
@@ -16,8 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from yardline.operators.selection import desc, pick_first, semi_join_null_safe
-from yardline.session import checkpoint_root
-from yardline.sources.tables import path_exists
+from yardline.streaming.store import VersionedTable, partitions_of
 
 
 def newest_rows(df: DataFrame, keys: Sequence[str], versions: Sequence[str]) -> DataFrame:
@@ -36,25 +33,6 @@ def newest_rows(df: DataFrame, keys: Sequence[str], versions: Sequence[str]) ->
     return semi_join_null_safe(df, winners, [*keys, *versions])
 
 
-def _write(merged: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    merged = merged.checkpoint(eager=True)
-    (merged.hint("rebalance", *partition_cols).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
-
-
-def _with_stored(rows: DataFrame, path: str, schema: StructType, partition_cols: Sequence[str],
-                 touched: DataFrame | None = None) -> DataFrame:
-    """The batch rows plus the stored rows of the partitions the batch touches."""
-    spark = rows.sparkSession
-    if not path_exists(spark, path):
-        return rows
-    if touched is None:
-        touched = rows.select(*partition_cols).distinct()
-    stored = semi_join_null_safe(spark.read.schema(schema).parquet(path), touched, partition_cols)
-    return stored.unionByName(rows)
-
-
 def merge_into(batch: DataFrame, path: str, schema: StructType, partition_cols: Sequence[str],
                keys: Sequence[str], versions: Sequence[str] | None = None) -> None:
     """Upsert ``batch`` into the table at ``path``.
@@ -62,19 +40,17 @@ def merge_into(batch: DataFrame, path: str, schema: StructType, partition_cols:
     With ``versions``, per key the rows of the newest version remain, stored
     or new. Without, the batch's rows replace the stored rows of their keys.
     """
-    checkpoint_root(batch.sparkSession)
     rows = batch.select(*schema.fieldNames())
+    table = VersionedTable(batch.sparkSession, path, schema, partition_cols)
+    touched = partitions_of(rows, partition_cols)
+    if not touched:
+        return
+    # A replayed batch finds its own rows stored already; they give way like all it replaces.
+    same = [*keys, *(versions or [])]
+    merged = semi_join_null_safe(table.read(touched), rows.select(*same).distinct(), same, "left_anti").unionByName(rows)
     if versions:
-        merged = newest_rows(_with_stored(rows, path, schema, partition_cols), keys, versions)
-    else:
-        spark = rows.sparkSession
-        merged = rows
-        if path_exists(spark, path):
-            touched = rows.select(*partition_cols).distinct()
-            stored = semi_join_null_safe(spark.read.schema(schema).parquet(path), touched, partition_cols)
-            stored = semi_join_null_safe(stored, rows.select(*keys).distinct(), keys, "left_anti")
-            merged = stored.unionByName(rows)
-    _write(merged, path, partition_cols)
+        merged = newest_rows(merged, keys, versions)
+    table.replace(merged, touched)
 
 
 def merge_versioned(batch_rows: DataFrame, batch_versions: DataFrame, path: str, schema: StructType,
@@ -86,22 +62,25 @@ def merge_versioned(batch_rows: DataFrame, batch_versions: DataFrame, path: str,
     row per response, empty ones included); the versions table under
     ``path/_versions`` keeps the newest per key. The data rows kept are those
     of each key's newest version, so a newer empty version clears the key.
-    A partition left without rows keeps its old files: read the table with
-    ``read_versioned``, which leaves superseded rows out.
+    Between the two writes ``read_versioned`` leaves superseded rows out.
     """
-    checkpoint_root(batch_rows.sparkSession)
+    spark = batch_rows.sparkSession
+    touched = partitions_of(batch_versions, partition_cols)
+    if not touched:
+        return
     versions_path = f"{path.rstrip('/')}/_versions"
     merge_into(batch_versions, versions_path, versions_schema, partition_cols, keys, versions)
-    spark = batch_rows.sparkSession
-    touched = batch_versions.select(*partition_cols).distinct()
-    current = semi_join_null_safe(spark.read.schema(versions_schema).parquet(versions_path), touched, partition_cols)
-    rows = _with_stored(batch_rows.select(*schema.fieldNames()), path, schema, partition_cols, touched)
-    kept = semi_join_null_safe(rows, current, [*keys, *versions])
-    _write(kept, path, partition_cols)
+    current = VersionedTable(spark, versions_path, versions_schema, partition_cols).read(touched)
+    table = VersionedTable(spark, path, schema, partition_cols)
+    same = [*keys, *versions]
+    stored = semi_join_null_safe(table.read(touched), batch_versions.select(*same).distinct(), same, "left_anti")
+    rows = stored.unionByName(batch_rows.select(*schema.fieldNames()))
+    table.replace(semi_join_null_safe(rows, current, same), touched)
 
 
 def read_versioned(spark: SparkSession, path: str, schema: StructType, versions_schema: StructType,
-                   keys: Sequence[str], versions: Sequence[str]) -> DataFrame:
+                   partition_cols: Sequence[str], keys: Sequence[str], versions: Sequence[str]) -> DataFrame:
     """The rows of each key's newest version in a table kept by ``merge_versioned``."""
-    current = spark.read.schema(versions_schema).parquet(f"{path.rstrip('/')}/_versions")
-    return semi_join_null_safe(spark.read.schema(schema).parquet(path), current, [*keys, *versions])
+    current = VersionedTable(spark, f"{path.rstrip('/')}/_versions", versions_schema, partition_cols).read()
+    rows = VersionedTable(spark, path, schema, partition_cols).read()
+    return semi_join_null_safe(rows, current, [*keys, *versions])
