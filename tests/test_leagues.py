@@ -204,3 +204,38 @@ def test_single_flex_greedy_is_optimal():
         if fits:
             best = max(best, sum(p for *_, p in combo))
     assert greedy == best
+
+
+def test_mixed_flex_slots_score_the_most_points(spark):
+    import random
+
+    from yardline.config import FLEX_SLOTS
+    from yardline.operators.leagues import league_lineups
+
+    def best(players, slots):
+        if not slots:
+            return 0
+        takes = FLEX_SLOTS.get(slots[0], (slots[0],))
+        return max([best(players, slots[1:])] + [v + best(players[:i] + players[i + 1:], slots[1:])
+                                                 for i, (p, v) in enumerate(players) if p in takes])
+
+    rng = random.Random(1)
+    # Made-up leagues of one roster each; the first is a known trap for filling slots one after the other.
+    leagues_ = [([("WR", 10), ("TE", 9), ("RB", 1)], ["REC_FLEX", "WRRB_FLEX"])]
+    for _ in range(60):
+        leagues_.append(([(rng.choice(["QB", "RB", "WR", "TE", "K"]), rng.randrange(1, 20)) for _ in range(rng.randrange(1, 7))],
+                         rng.choices([*FLEX_SLOTS, "WR", "RB", "TE", "BN"], k=rng.randrange(1, 6))))
+    players = [(str(n), 2024, 1, 1, f"p{i}", *p) for n, (ps, _) in enumerate(leagues_) for i, p in enumerate(ps)]
+    slots = [(str(n), slot, k) for n, (_, names) in enumerate(leagues_) for slot, k in Counter(names).items()]
+    rows = league_lineups(
+        spark.createDataFrame(players, "league_id string, season int, week int, roster_id int, player_id string, position string, "
+                                       "projected_pts int"),
+        spark.createDataFrame(slots, "league_id string, slot string, n int")).collect()
+    total, used = Counter(), Counter()
+    for r in rows:
+        assert r.position in FLEX_SLOTS.get(r.slot, (r.slot,))
+        total[r.league_id] += r.projected_pts
+        used[r.league_id, r.player_id] += 1
+    assert max(used.values()) == 1
+    assert {n: total[str(n)] for n in range(len(leagues_))} == {
+        n: best(ps, [s for s in names if s != "BN"]) for n, (ps, names) in enumerate(leagues_)}
