@@ -5,11 +5,12 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
@@ -43,6 +44,21 @@ def utf8_bytes(text: str | Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
 
 
+def lowest_draws(rows: DataFrame, groups: list[str], keys: list[str], most: int) -> DataFrame:
+    """Up to ``most`` rows of each group, those whose ``keys`` hash lowest.
+
+    Each group's count sets a bar that a few more rows than wanted pass, so that what is
+    ranked stays small however many rows, or tasks, there are.
+    """
+    drawn = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53))
+    sizes = rows.groupBy(*[F.col(g).alias(f"of_{g}") for g in groups]).agg(F.count("*").alias("rows_of_group"))
+    enough = most + 8 * most ** 0.5 + 50
+    same = reduce(Column.__and__, (F.col(g).eqNullSafe(F.col(f"of_{g}")) for g in groups))
+    few = drawn.join(sizes, same).where(F.col("draw") * F.col("rows_of_group") <= enough)
+    place = F.row_number().over(Window.partitionBy(*groups).orderBy("draw", *keys))
+    return few.withColumn("place", place).where(F.col("place") <= most).select(*rows.columns)
+
+
 def count_words(texts: pd.Series) -> np.ndarray:
     """Words of each text, split at ASCII white space; null has none."""
     return np.fromiter((0 if t is None else len(t.encode("utf-8", "surrogatepass").split()) for t in texts),

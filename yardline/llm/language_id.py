@@ -14,10 +14,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardline.llm.corpus import read_table
+from yardline.llm.corpus import lowest_draws, read_table
 
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
@@ -124,12 +124,10 @@ def labelled_pieces(labelled: DataFrame, docs_per_language: int) -> pd.DataFrame
     of each, up to ``SAMPLE_CHARS`` characters from its middle are used.
     """
     middle = F.greatest(F.lit(1), ((F.char_length("text") - SAMPLE_CHARS) / 2).cast("int"))
-    by_hash = Window.partitionBy("lang").orderBy("draw", "piece")
-    sample = (labelled.where("lang is not null and text is not null")
-              .select("lang", F.xxhash64("doc_id").alias("draw"),
-                      F.substring(F.col("text"), middle, F.lit(SAMPLE_CHARS)).alias("piece"))
-              .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= docs_per_language)
-              .select("lang", "piece").toPandas().sort_values(["lang", "piece"]))
+    known = labelled.where("lang is not null and text is not null").select("lang", "doc_id", F.substring(
+        F.col("text"), middle, F.lit(SAMPLE_CHARS)).alias("piece"))
+    sample = lowest_draws(known, ["lang"], ["doc_id", "piece"], docs_per_language) \
+        .select("lang", "piece").toPandas().sort_values(["lang", "piece"])
     return sample[[LETTER.search(t) is not None for t in sample["piece"]]]
 
 

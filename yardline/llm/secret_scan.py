@@ -15,7 +15,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardline.llm.corpus import cut_lineage, read_table
+from yardline.llm.corpus import cut_lineage, lowest_draws, read_table
+from yardline.llm.secret_examples import labelled_examples
 
 SYMBOLS = "A-Za-z0-9+/_-"
 LONG = 16
@@ -27,6 +28,8 @@ MASK = "[SECRET]"
 DICTIONARY = ("example", "sample", "test", "dummy", "placeholder", "your", "here", "secret", "token", "password",
               "key", "user", "name", "value", "config", "default", "image", "file", "data", "index", "version",
               "the", "and", "ing", "tion", "ment", "ver", "ent", "ion", "que")
+# Pairs of letters that are common in words and rare in random strings.
+COMMON_PAIRS = "th|he|in|er|an|re|on|at|en|nd|ti|es|or|te|of|ed|is|it|al|ar|st|to|nt|ng|se|ha|as|ou|io|le|ve|co|me|de|hi|ri|ro|ic|ne|ea"
 CREDENTIAL_WORDS = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|auth|bearer|credential)"
 OTHER_WORDS = r"(?i)(sha\d*|md5|commit|digest|checksum|hash|uuid|isbn|card|phone|order|invoice)\W*$"
 KNOWN_FORMATS = (r"(?<![A-Za-z0-9])(AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abpr]-[A-Za-z0-9-]{10,}"
@@ -56,10 +59,12 @@ def finding_features(found: Column, before: Column) -> list[Column]:
         length,
         _count(found, r"[A-Za-z](?=\d)|\d(?=[A-Za-z])") / length,
         _count(found, r"[a-z](?=[A-Z])|[A-Z](?=[a-z])") / length,
+        _count(F.lower(found), COMMON_PAIRS) / length,
         _count(found, r"\d") / length,
         _count(found, r"[A-Z]") / length,
         _count(found, rf"[^\s{SYMBOLS}]") / length,
         _count(found, r"\s") / length,
+        _count(found, r"[<>{}()\[\]*.]") / length,
         F.size(F.array_distinct(F.split(found, ""))) / length,
         (length - F.char_length(rest)) / length,
         yes(found.contains("/") | before.rlike(r"[/\\.]$")),
@@ -144,24 +149,29 @@ class SecretForest:
         return F.when(found.rlike(KNOWN_FORMATS), 1.0).otherwise(mean)
 
 
-def train_secret_forest(labelled: DataFrame, sample_rows: int = 20_000, trees: int = 15, depth: int = 5) -> SecretForest:
+def train_secret_forest(labelled: DataFrame, sample_rows: int = 20_000, trees: int = 15, depth: int = 6) -> SecretForest:
     """Train on up to ``sample_rows`` distinct findings (found, before, label) of each label, both weighing the same.
 
-    Of each label, the values that hash lowest are taken, each at one of its places. Where
-    all findings have one label there is nothing to tell apart, and that label is the score.
+    Of each label, the values that hash lowest are taken, each at one of its places. With a
+    column ``source``, every source and label is sampled and weighed for itself. Where all
+    findings have one label there is nothing to tell apart, and that label is the score.
     """
+    if "source" not in labelled.columns:
+        labelled = labelled.withColumn("source", F.lit(0))
     # Copied documents repeat their findings; each value counts once.
-    values = cut_lineage(labelled.groupBy("label", "found").agg(F.min(F.struct(F.xxhash64("before"), "before")).alias("at"))
-                         .select("label", "found", "at.before"))
-    drawn = [values.where(F.col("label") == label).orderBy(F.xxhash64("found"), "found").limit(sample_rows)
-             for label in (0.0, 1.0)]
-    sample = drawn[0].union(drawn[1]).select(
-        "label", array_to_vector(F.array(*finding_features(F.col("found"), F.col("before")))).alias("features")).persist()
+    values = cut_lineage(labelled.groupBy("source", "label", "found").agg(
+        F.min(F.struct(F.xxhash64("before"), "before")).alias("at")).select("source", "label", "found", "at.before"))
+    sample = lowest_draws(values, ["source", "label"], ["found"], sample_rows).select(
+        "source", "label", array_to_vector(F.array(*finding_features(F.col("found"), F.col("before")))).alias("features")).persist()
     try:
-        rows = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
-        if len(rows) < 2:
-            return SecretForest([], otherwise=max(rows, default=0.0))
-        weight = F.when(F.col("label") == 1, 1 / rows[1.0]).otherwise(1 / rows[0.0]) * sum(rows.values()) / 2
+        rows = {(r["source"], r["label"]): r["count"] for r in sample.groupBy("source", "label").count().collect()}
+        if len({label for _, label in rows}) < 2:
+            return SecretForest([], otherwise=max((label for _, label in rows), default=0.0))
+        weight = F.lit(0.0)
+        for (source, label), n in rows.items():
+            shares = sum(other == label for _, other in rows)
+            weight = F.when((F.col("source") == source) & (F.col("label") == label),
+                            sum(rows.values()) / 2 / shares / n).otherwise(weight)
         forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=5, featureSubsetStrategy="sqrt",
                                         minInstancesPerNode=2, weightCol="weight").fit(sample.withColumn("weight", weight))
         return SecretForest([t._call_java("rootNode") for t in forest.trees])
@@ -169,9 +179,12 @@ def train_secret_forest(labelled: DataFrame, sample_rows: int = 20_000, trees: i
         sample.unpersist()
 
 
-def _trained_on(docs: DataFrame) -> SecretForest:
-    found = docs.select(F.inline(candidates("text")))
-    return train_secret_forest(label_findings(found))
+def _trained_on(docs: DataFrame, labelled: DataFrame | None) -> SecretForest:
+    """A forest trained on labelled findings, by default invented ones, and on those of ``docs`` that need no judgement."""
+    judged = labelled if labelled is not None else labelled_examples(docs.sparkSession)
+    plain = label_findings(docs.select(F.inline(candidates("text")))).select("found", "before", "label")
+    return train_secret_forest(judged.select("found", "before", "label", F.lit(1).alias("source")).unionByName(
+        plain.withColumn("source", F.lit(0))))
 
 
 def secrets(text: str, forest: SecretForest, least: float = 0.5) -> Column:
@@ -181,24 +194,26 @@ def secrets(text: str, forest: SecretForest, least: float = 0.5) -> Column:
     return F.filter(scored, lambda c: c["score"] >= least)
 
 
-def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_documents(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
     """Secrets in all documents: where each begins, how long it is and its hash, never the secret itself.
 
-    One row per occurrence (characters from 1). Null and empty texts have none.
+    One row per occurrence (characters from 1), for repeated rows each time. Null and empty
+    texts have none. ``labelled`` holds findings judged by people: found, before and label.
     """
     docs = read_table(spark, data_dir, "documents").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = docs.select("doc_id", F.inline(secrets("text", _trained_on(docs))))
+    found = docs.select("doc_id", F.inline(secrets("text", _trained_on(docs, labelled))))
     return found.select("doc_id", "start", F.char_length("found").alias("length"),
                         F.sha2("found", 256).alias("secret_sha256"), "score")
 
 
-def redact_secrets(docs: DataFrame) -> DataFrame:
+def redact_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """Replace every secret in the texts of ``docs`` by a mask; rows and other columns stay as they are.
 
     A value that is a secret in one place is masked in all places of that text, short values
-    only where they are not part of a longer word.
+    only where they are not part of a longer word. Null and empty texts stay; repeated rows
+    are masked alike.
     """
-    found = F.array_distinct(F.transform(secrets("text", _trained_on(docs)), lambda c: c["found"]))
+    found = F.array_distinct(F.transform(secrets("text", _trained_on(docs, labelled)), lambda c: c["found"]))
     longest_first = F.array_sort(found, lambda a, b: F.char_length(b) - F.char_length(a))
 
     def mask(text: Column, secret: Column) -> Column:
