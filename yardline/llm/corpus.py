@@ -47,6 +47,8 @@ def utf8_bytes(text: str | Column) -> Column:
 def lowest_draws(rows: DataFrame, groups: list[str], keys: list[str], most: int) -> DataFrame:
     """Up to ``most`` rows of each group, those whose ``keys`` hash lowest.
 
+    ``groups`` are labels with few values, such as languages; there is a class or weight for
+    each in the model that is trained, so their counts are sent to every task.
     Each group's count sets a bar that a few more rows than wanted pass, so that what is
     ranked stays small however many rows, or tasks, there are.
     """
@@ -54,7 +56,7 @@ def lowest_draws(rows: DataFrame, groups: list[str], keys: list[str], most: int)
     sizes = rows.groupBy(*[F.col(g).alias(f"of_{g}") for g in groups]).agg(F.count("*").alias("rows_of_group"))
     enough = most + 8 * most ** 0.5 + 50
     same = reduce(Column.__and__, (F.col(g).eqNullSafe(F.col(f"of_{g}")) for g in groups))
-    few = drawn.join(sizes, same).where(F.col("draw") * F.col("rows_of_group") <= enough)
+    few = drawn.join(F.broadcast(sizes), same).where(F.col("draw") * F.col("rows_of_group") <= enough)
     place = F.row_number().over(Window.partitionBy(*groups).orderBy("draw", *keys))
     return few.withColumn("place", place).where(F.col("place") <= most).select(*rows.columns)
 
