@@ -99,6 +99,9 @@ QUERIES = {
     "waiver_pickups": rosters.waiver_pickups,
     "trade_finder": rosters.trade_finder,
     "roster_moves": rosters.roster_moves,
+    "lineup_backtest": rosters.lineup_backtest,
+    "refetch_list": monitoring.refetch_list,
+    "player_master": identity.player_master,
     "next_season_projection": drafts.next_season_projection,
     "draft_backtest": drafts.draft_backtest,
     "totals_as_of": form.totals_as_of,

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from yardline.config import ROSTER_ID_PREFERENCE, STATS_ID_PREFERENCE
 from yardline.functions import ids
 from yardline.operators import identity as ops
+from yardline.operators.players import link_players
 from yardline.plans.weekly import distinct_lines, regular_season_lines, weekly_stats
 from yardline.schemas import conform_types as conform
+from yardline.sources import feeds
 from yardline.sources.landed import Landed
 
 
@@ -85,3 +87,11 @@ def unmatched_stat_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stats feed with the pinned columns cast (season smallint, week tinyint)."""
     return conform(Landed(spark, data_dir).stat_lines)
+
+
+def player_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids of all feeds and seasons linked into one record per player."""
+    landed = Landed(spark, data_dir)
+    rosters = landed.roster_seasons.select(ids.normalize_id("gsis_id").alias("gsis"), F.col("sleeper_id").alias("sleeper"))
+    provided = feeds.provider_ids(landed.projection_pages, landed.directory_pages)
+    return link_players(rosters.unionByName(provided, allowMissingColumns=True))

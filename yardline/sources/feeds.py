@@ -17,6 +17,7 @@ one task.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -476,6 +477,15 @@ def dedup_players(rows: DataFrame) -> DataFrame:
     return picked.select("player_id", "sleeper_id", "full_name", "pos", "team")
 
 
+def provider_ids(projection_pages: DataFrame, directory_pages: DataFrame) -> DataFrame:
+    """Provider and league-host id of every projection and directory entry of every fetch, as sent."""
+    entries = projection_pages.select(F.explode(F.map_values(
+        get(parsed(), "$.body.playerProjections", "map<string,variant>"))).alias("e"))
+    roster = directory_pages.select(F.explode(get(parsed(), "$.body.roster", "array<variant>")).alias("e"))
+    return entries.union(roster).select(get(F.col("e"), "$.playerID", "string").alias("provider"),
+                                        get(F.col("e"), "$.sleeperBotID", "string").alias("sleeper"))
+
+
 # ------------------------------------------------------------------- rejects
 
 def _reason(unparseable: Column, wrong_shape: Column, empty: Column | None = None) -> Column:
@@ -485,6 +495,31 @@ def _reason(unparseable: Column, wrong_shape: Column, empty: Column | None = Non
     return out
 
 
+def _projection_reject() -> Column:
+    return _reason(parsed().isNull(), ~_is_projection_page())
+
+
+def _adp_reject() -> Column:
+    source, v = F.col("source"), parsed()
+    return (F.when(source == "fantasypros", F.when(~_is_adp_csv(), F.lit("unparseable")))
+            .when(source == "underdog", _reason(v.isNull(), _keyed_entries(v).isNull()))
+            .when(source == "ffc", _reason(v.isNull(), as_object(v).isNull() & as_array(v).isNull(),
+                                           F.coalesce(F.size(_grouped_entries(v)) == 0, F.lit(True))))
+            .otherwise(F.lit("unknown_source")))
+
+
+def _league_reject() -> Column:
+    endpoint = F.col("endpoint")
+    shape_ok = (F.when(endpoint == "league", _is_object())
+                .when(endpoint.isin("users", "matchups"), _is_array())
+                .otherwise(F.lit(False)))
+    return _reason(parsed().isNull(), ~shape_ok)
+
+
+def _directory_reject() -> Column:
+    return _reason(parsed().isNull(), ~_is_roster_page())
+
+
 def payload_rejects(projection_pages: DataFrame | None = None, adp_responses: DataFrame | None = None,
                     league_responses: DataFrame | None = None,
                     directory_pages: DataFrame | None = None) -> DataFrame:
@@ -494,39 +529,37 @@ def payload_rejects(projection_pages: DataFrame | None = None, adp_responses: Da
     expected header); ``wrong_shape``: valid JSON without the expected
     structure; ``empty``: a grouped draft-position response with no entries.
     """
-    frames = []
-    v = parsed()
-    bad_json = v.isNull()
-    if projection_pages is not None:
-        frames.append(projection_pages.select(
-            F.lit("projection_pages").alias("table_name"), F.col("page_id").alias("response_id"),
-            "season", _reason(bad_json, ~_is_projection_page()).alias("reason")))
-    if adp_responses is not None:
-        src = F.col("source")
-        reason = (F.when(src == "fantasypros", F.when(~_is_adp_csv(), F.lit("unparseable")))
-                  .when(src == "underdog", _reason(bad_json, _keyed_entries(v).isNull()))
-                  .when(src == "ffc", _reason(bad_json, as_object(v).isNull() & as_array(v).isNull(),
-                                              F.coalesce(F.size(_grouped_entries(v)) == 0, F.lit(True))))
-                  .otherwise(F.lit("unknown_source")))
-        frames.append(adp_responses.select(
-            F.lit("adp_responses").alias("table_name"), "response_id", "season", reason.alias("reason")))
-    if league_responses is not None:
-        endpoint = F.col("endpoint")
-        shape_ok = (F.when(endpoint == "league", as_object(v).isNotNull())
-                    .when(endpoint.isin("users", "matchups"), as_array(v).isNotNull())
-                    .otherwise(F.lit(False)))
-        frames.append(league_responses.select(
-            F.lit("league_responses").alias("table_name"), "response_id", "season",
-            _reason(bad_json, ~shape_ok).alias("reason")))
-    if directory_pages is not None:
-        frames.append(directory_pages.select(
-            F.lit("directory_pages").alias("table_name"), "response_id",
-            F.lit(None).cast("int").alias("season"),
-            _reason(bad_json, ~_is_roster_page()).alias("reason")))
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out.where(F.col("reason").isNotNull())
+    season = F.col("season")
+    feeds = [("projection_pages", projection_pages, "page_id", season, _projection_reject()),
+             ("adp_responses", adp_responses, "response_id", season, _adp_reject()),
+             ("league_responses", league_responses, "response_id", season, _league_reject()),
+             ("directory_pages", directory_pages, "response_id", F.lit(None).cast("int"), _directory_reject())]
+    frames = [rows.select(F.lit(table).alias("table_name"), F.col(id_col).alias("response_id"),
+                          of_season.alias("season"), reason.alias("reason"))
+              for table, rows, id_col, of_season, reason in feeds if rows is not None]
+    return reduce(DataFrame.unionByName, frames).where(F.col("reason").isNotNull())
+
+
+def landed_requests(projection_pages: DataFrame, adp_responses: DataFrame, league_responses: DataFrame,
+                    directory_pages: DataFrame) -> DataFrame:
+    """The request behind every landed response, and whether the response was rejected.
+
+    Columns: table_name, name (source, team or league), endpoint, season, week, no, rejected.
+    ``no`` is what counts up within a request's group: the page, or the week of matchups.
+    """
+    none = F.lit(None)
+    week = F.when(F.col("endpoint") == "matchups", F.col("week"))
+    feeds = [("projection_pages", projection_pages, none, none, "season", "week", "page", _projection_reject()),
+             ("adp_responses", adp_responses, "source", none, "season", none, "page", _adp_reject()),
+             ("league_responses", league_responses, "league_id", "endpoint", "season", none, week, _league_reject()),
+             ("directory_pages", directory_pages, "team", none, none, none, "page", _directory_reject())]
+    column = lambda c: F.col(c) if isinstance(c, str) else c
+    return reduce(DataFrame.unionByName, [rows.select(
+        F.lit(table).alias("table_name"), column(name).cast("string").alias("name"),
+        column(endpoint).cast("string").alias("endpoint"), column(season).cast("int").alias("season"),
+        column(in_week).cast("int").alias("week"), column(no).cast("int").alias("no"),
+        reason.isNotNull().alias("rejected"))
+        for table, rows, name, endpoint, season, in_week, no, reason in feeds])
 
 
 def fail_on_rejects(rejects: DataFrame) -> None:
