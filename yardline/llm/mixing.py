@@ -1,22 +1,27 @@
 """Mix sources to target token counts by entropy balancing.
 
-Of all non-negative document rates whose tokens sum to each source's target,
-entropy balancing takes those closest to one in relative entropy. They have the
-form exp(tilt of the source); the tilts solve a convex dual problem, here by
-Newton iterations on the sizes summed per source. The rates are then rounded to
-whole copies so that the rounding errors cancel out within every source.
+Of all document rates up to a largest number of copies whose tokens sum to each
+source's target, entropy balancing takes those closest to one in relative entropy.
+They have the form exp(tilt * size), so a source that gives up tokens gives up long
+documents first, and one that repeats them repeats long ones first. The tilts, one per
+source, solve a convex dual problem by Newton iterations, each a sum over all documents.
+The rates are then rounded to whole copies so that the rounding errors cancel out within
+every source.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yardline.llm.corpus import count_words, read_table
+from yardline.session import cut_lineage
 
 NEWTON_STEPS = 64
+# Relative distance from a source's target at which its tilt is settled.
+TOLERANCE = 1e-6
 BLOCK_ROWS = 1000
 
 
@@ -47,18 +52,48 @@ def capped_targets(sources: DataFrame, weights: list[float], total_share: float,
             .select("source", "source_size", "target"))
 
 
-def entropy_tilts(targets: DataFrame) -> DataFrame:
-    """Add rate, the exponentially tilted copies per document that meet each source's target.
+def document_rate(most: float) -> Column:
+    """Copies that a document's ``size`` and its source's ``tilt`` ask for; none without a tilt."""
+    tilted = F.least(F.lit(float(most)), F.exp(F.col("tilt") * F.col("size")))
+    return F.when(F.col("tilt").isNotNull(), tilted).otherwise(0.0)
 
-    The dual of source s is size_s * exp(tilt) - target_s * tilt; every Newton step divides
-    its gradient by its curvature. Documents of a source share one tilt, so the sums per
-    source are all that the gradient needs. A source without tokens or target gets rate 0.
+
+def entropy_tilts(sizes: DataFrame, targets: DataFrame, most: float) -> DataFrame:
+    """Add tilt, for which the rates of a source's documents sum to its target.
+
+    ``sizes``: source, size and n, the number of its documents of that size, which stand for
+    the documents in every sum; ``targets``: source, source_size and target. A Newton step
+    that leaves the interval known to hold the tilt is replaced by its middle. A source
+    without tokens or target gets a null tilt.
     """
-    ratio = F.col("target") / F.col("source_size")
-    tilt = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0),
-                       lambda t, _: t - 1 + ratio * F.exp(-t))
-    return targets.withColumn(
-        "rate", F.when((F.col("source_size") > 0) & (F.col("target") > 0), F.exp(tilt)).otherwise(0.0))
+    sizes = sizes.where("size > 0").withColumnRenamed("source", "name")
+    same_source = F.col("source").eqNullSafe(F.col("name"))
+    size, n = F.col("size").cast("double"), F.col("n")
+    spread = sizes.groupBy("name").agg((F.sum(size * size * n) / F.sum(size * n)).alias("typical"))
+    # No document is shorter than one word, so the tilt lies between 0 and this.
+    edge = F.log(F.col("target") / F.col("source_size"))
+    full = F.col("target") >= F.col("source_size") * most * (1 - 1e-9)
+    state = cut_lineage(targets.where("source_size > 0 and target > 0").join(spread, same_source).select(
+        "source", "source_size", "target", F.when(full, F.log(F.lit(float(most)))).otherwise(edge / F.col("typical")).alias("tilt"),
+        F.least(edge, F.lit(0.0)).alias("low"), F.greatest(edge, F.lit(0.0)).alias("high"), F.lit(None).cast("double").alias("gap")))
+    rate = document_rate(most)
+    for _ in range(NEWTON_STEPS):
+        sums = sizes.join(state.select("source", "tilt"), same_source).groupBy("name").agg(
+            F.greatest(F.sum(n * size * rate), F.lit(1e-300)).alias("tokens"),
+            F.sum(F.when(rate < most, n * size * size * rate).otherwise(0.0)).alias("slope"))
+        measured = state.drop("gap").join(sums, same_source).withColumn("gap", F.log(F.col("target") / F.col("tokens")))
+        measured = measured.withColumn("low", F.when(F.col("gap") >= 0, F.col("tilt")).otherwise(F.col("low"))) \
+            .withColumn("high", F.when(F.col("gap") <= 0, F.col("tilt")).otherwise(F.col("high")))
+        newton = F.col("tilt") + F.try_divide(F.col("gap") * F.col("tokens"), F.col("slope"))
+        inside = (newton > F.col("low")) & (newton < F.col("high"))
+        state = cut_lineage(measured.select(
+            "source", "source_size", "target",
+            F.when(F.abs("gap") <= TOLERANCE, F.col("tilt")).when(inside, newton)
+            .otherwise((F.col("low") + F.col("high")) / 2).alias("tilt"), "low", "high", "gap"))
+        if (state.agg(F.max(F.abs("gap"))).first()[0] or 0.0) <= TOLERANCE:
+            break
+    tilts = state.select(F.col("source").alias("name"), "tilt")
+    return targets.join(tilts, same_source, "left").drop("name")
 
 
 def _round_block(block: pd.DataFrame) -> pd.DataFrame:
@@ -87,12 +122,14 @@ def mix_sources(docs: DataFrame, weights: list[float], total_share: float, max_r
     words = F.pandas_udf(lambda t: pd.Series(count_words(t)), "long")
     sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", words("text").alias("size"),
                         F.xxhash64("text").alias("text_hash"))
-    sources = docs.select("source", words("text").alias("size")).groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
-    rates = entropy_tilts(capped_targets(sources, weights, total_share, max_repeats))
-    rates = rates.join(sources.select(F.col("source").alias("name"), "n_docs"), F.col("source").eqNullSafe(F.col("name")))
-    rates = rates.select("name", "source_size", "target", "rate", "n_docs")
+    sizes = cut_lineage(sized.groupBy("source", "size").agg(F.count("*").alias("n")))
+    sources = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"), F.sum("n").alias("n_docs"))
+    targets = capped_targets(sources.drop("n_docs"), weights, total_share, max_repeats)
+    tilts = entropy_tilts(sizes, targets, max_repeats)
+    rates = tilts.join(sources.select(F.col("source").alias("name"), "n_docs"), F.col("source").eqNullSafe(F.col("name")))
+    rates = rates.select("name", "source_size", "target", "tilt", "n_docs")
     planned = (sized.join(rates, F.col("source").eqNullSafe(F.col("name")))
+               .withColumn("rate", document_rate(max_repeats)).drop("tilt")
                .withColumn("most_copies", F.lit(max_repeats))
                # Blocks of about BLOCK_ROWS documents, so that no source lands in one task.
                .withColumn("block", F.pmod(F.xxhash64("doc_id", "text_hash"),
@@ -105,10 +142,11 @@ def mix_sources(docs: DataFrame, weights: list[float], total_share: float, max_r
 def repeat_documents(docs: DataFrame, weights: list[float], total_share: float, max_repeats: int) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as ``mix_sources`` takes it, columns unchanged.
 
-    Rows alike in doc_id and text are taken equally often.
+    Rows alike in doc_id and text are taken equally often, as near as whole copies come to
+    what the mix takes of them together.
     """
     copies = (mix_sources(docs, weights, total_share, max_repeats).where("copies > 0")
-              .groupBy("doc_id", "text_hash").agg(F.max("copies").cast("int").alias("copies")))
+              .groupBy("doc_id", "text_hash").agg(F.round(F.avg("copies")).cast("int").alias("copies")))
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"), F.struct("*").alias("row"))
     taken = rows.join(copies, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")))
     return taken.select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row")).select("row.*")

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from yardline.llm.corpus import cut_lineage, read_table, utf8_bytes
+from yardline.llm.corpus import read_table, utf8_bytes
+from yardline.session import cut_lineage
 
 ROW_OVERHEAD = 16
 
