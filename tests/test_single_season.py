@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from yardline.__main__ import main
 from yardline.config import CANONICAL_STATS
 from yardline.operators.leagues import league_scored_values
+from yardline.plans import leagues as league_plans
 from yardline.plans import boards, jobs, projections, season
 from yardline.schemas import VOR
 from yardline.sources import feeds
@@ -121,3 +122,9 @@ def test_options_reach_only_queries_that_take_them(capsys):
     with pytest.raises(SystemExit):
         main(["query", "ingest_adp", "--data", "nowhere", "--season", "2024"])
     assert "does not take season" in capsys.readouterr().err
+
+
+def test_the_values_of_all_leagues_are_never_shuffled(spark, sf001, capsys):
+    """Leagues times players is the largest table of the job: it is worked out where the players lie."""
+    league_plans.league_scored_vor(spark, sf001).explain()
+    assert "hashpartitioning(league_id" not in capsys.readouterr().out
