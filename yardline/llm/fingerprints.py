@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yardline.llm.corpus import read_table
+from yardline.llm.near_dedup import with_roots
 from yardline.session import cut_lineage
 
 WORD_GAP = r"[\x20\x09-\x0D]+"
@@ -87,16 +88,17 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int, blocks: in
             .where(near).select("query", "print").distinct())
 
 
-def with_near_copy(prints: DataFrame, radius: int, blocks: int | None = None) -> DataFrame:
-    """The fingerprints (print) that another row of ``prints`` equals or comes within ``radius`` bits of."""
-    blocks = blocks or radius + 3
-    counts = prints.groupBy("print").agg(F.count("*").alias("rows"))
-    alone = counts.where("rows = 1").select("print")
-    left = block_tables(alone, "print", radius, blocks)
-    right = block_tables(counts.select(F.col("print").alias("other")), "other", radius, blocks)
-    near = (F.bit_count(left["print"].bitwiseXOR(right["other"])) <= radius) & (left["print"] != right["other"])
-    found = left.join(right, (left["front"] == right["front"]) & (left["key"] == right["key"]) & near, "leftsemi")
-    return counts.where("rows > 1").select("print").union(found.select("print").distinct())
+def near_groups(prints: DataFrame, radius: int) -> DataFrame:
+    """Group the fingerprints of ``prints`` (doc_id, print) linked by steps of at most ``radius`` bits.
+
+    Returns per distinct fingerprint (copied) its near_group, the smallest doc_id of the group,
+    and has_near_copy, whether the group has more than one row.
+    """
+    rows = prints.groupBy("print").agg(F.struct(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows")).alias("first"))
+    placed = with_roots(rows, radius)
+    groups = placed.groupBy("root").agg(F.min("first.doc_id").alias("near_group"),
+                                        (F.sum("first.rows") > 1).alias("has_near_copy"))
+    return placed.join(groups, "root").select(F.col("print").alias("copied"), "near_group", "has_near_copy")
 
 
 def with_following(docs: DataFrame) -> DataFrame:
@@ -132,8 +134,8 @@ def compare_edited(docs: DataFrame, radius: int) -> DataFrame:
 
     Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint (16 hex digits),
     near_edited and near_next (share of equal bits, to the edited text and to the next
-    document) and has_near_copy (another document within ``radius`` bits), per row of
-    ``docs``. Null texts are empty, repeated rows each get a row in an order fixed by their
+    document), has_near_copy (another document within ``radius`` bits) and near_group (the
+    smallest doc_id of all documents linked by such steps), per row of ``docs``. Null texts are empty, repeated rows each get a row in an order fixed by their
     text, a null doc_id comes last, other columns are ignored, no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
@@ -148,14 +150,14 @@ def compare_edited(docs: DataFrame, radius: int) -> DataFrame:
     compared = cut_lineage(prints.withColumn("next", F.lead("text").over(in_order)).where("not guest").select(
         "doc_id", "n_chars", "edited_sha256", F.col("text").alias("print"), "edited", likeness("text", "edited").alias("near_edited"),
         likeness("text", "next").alias("near_next")))
-    copies = with_near_copy(compared.select("print"), radius).withColumnRenamed("print", "copied")
+    groups = near_groups(compared.select("doc_id", "print"), radius)
     digits = lambda c: F.lpad(F.lower(F.hex(c)), 16, "0")
-    return compared.join(copies, F.col("print") == F.col("copied"), "left").select(
+    return compared.join(groups, F.col("print") == F.col("copied")).select(
         "doc_id", "n_chars", "edited_sha256", digits("print").alias("fingerprint"),
         digits("edited").alias("edited_fingerprint"), "near_edited", "near_next",
-        F.col("copied").isNotNull().alias("has_near_copy"))
+        "has_near_copy", "near_group")
 
 
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of all documents and of their half-replaced texts, with near copies within three bits."""
+    """Fingerprints of all documents and of their half-replaced texts, grouped with near copies within three bits."""
     return compare_edited(read_table(spark, data_dir, "documents"), radius=3)
