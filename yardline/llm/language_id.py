@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardline.llm.corpus import lowest_draws, read_table
+from yardline.session import cut_lineage
 
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
@@ -217,13 +218,28 @@ def readable_score(model: ByteConvNet, texts: list[str]) -> np.ndarray:
     return 1 - mean_odds(model, texts)[:, model.languages.index(UNKNOWN)]
 
 
-def least_readable_score(model: ByteConvNet, labelled: DataFrame, docs_per_language: int = 600) -> float:
+def least_readable_score(model: ByteConvNet, labelled: DataFrame) -> float:
     """The score below which texts count as garbled: a half, or less if over one in a thousand of ``labelled`` would go.
 
-    Without labelled texts to check it on, no text counts as garbled.
+    Every labelled text with a letter is scored whole. Without any, no text counts as garbled.
     """
-    known = labelled_pieces(labelled.where(F.col("lang") != UNKNOWN), docs_per_language)["piece"].tolist()
-    return min(0.5, float(np.quantile(readable_score(model, known), 0.001, method="lower"))) if known else 0.0
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            found = np.full(len(texts), np.nan)
+            known = np.flatnonzero([LETTER.search(t) is not None for t in texts])
+            for i in range(0, len(known), 200):
+                part = known[i:i + 200]
+                found[part] = readable_score(model, texts.iloc[part].tolist())
+            yield pd.Series(found)
+
+    known = labelled.where((F.col("lang") != UNKNOWN) & F.col("text").isNotNull())
+    scores = cut_lineage(known.select(score("text").alias("score"))).where(F.col("score").isNotNull() & ~F.isnan("score"))
+    texts = scores.count()
+    # The texts that may go, and the first that must stay: one in a thousand at most are looked at.
+    lowest = scores.where("score < 0.5").orderBy("score").limit((texts - 1) // 1000 + 1) if texts else scores.limit(0)
+    found = lowest.agg(F.count("*").alias("n"), F.max("score").alias("last")).first()
+    return (found["last"] if found["n"] > (texts - 1) // 1000 else 0.5) if texts else 0.0
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
