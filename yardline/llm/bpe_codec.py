@@ -61,8 +61,8 @@ class Chunk(NamedTuple):
 class ChunkEncoder:
     """Encodes and decodes texts with a vocabulary that never merges across white space."""
 
-    def __init__(self, tokenizer_json: str, mean_size: int = 256, most_words: int = 400_000,
-                 most_chunks: int = 40_000):
+    def __init__(self, tokenizer_json: str, mean_size: int = 256, most_words: int = 100_000,
+                 most_chunks: int = 10_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
