@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yardline.llm.corpus import read_table
-from yardline.llm.near_dedup import with_roots
 from yardline.session import cut_lineage
 
 WORD_GAP = r"[\x20\x09-\x0D]+"
@@ -68,13 +67,17 @@ def likeness(a: str | Column, b: str | Column) -> Column:
     return 1 - F.bit_count(a.bitwiseXOR(b)) / BITS
 
 
-def block_tables(prints: DataFrame, column: str, radius: int, blocks: int) -> DataFrame:
-    """Every fingerprint once per table, with the bits of that table's leading blocks as its key."""
+def block_fronts(radius: int, blocks: int) -> list[int]:
+    """The bits of each table's leading blocks, as signed numbers."""
     edges = [round(i * BITS / blocks) for i in range(blocks + 1)]
     parts = [(1 << b) - (1 << a) for a, b in zip(edges[:-1], edges[1:], strict=True)]
     masks = [sum(chosen) for chosen in combinations(parts, blocks - radius)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    keyed = F.transform(F.array(*[F.lit(m).cast("long") for m in signed]),
+    return [m - (1 << 64) if m >> 63 else m for m in masks]
+
+
+def block_tables(prints: DataFrame, column: str, radius: int, blocks: int) -> DataFrame:
+    """Every fingerprint once per table, with the bits of that table's leading blocks as its key."""
+    keyed = F.transform(F.array(*[F.lit(m).cast("long") for m in block_fronts(radius, blocks)]),
                         lambda m: F.struct(m.alias("front"), F.col(column).bitwiseAND(m).alias("key")))
     return prints.select("*", F.inline(keyed))
 
@@ -88,17 +91,24 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int, blocks: in
             .where(near).select("query", "print").distinct())
 
 
-def near_groups(prints: DataFrame, radius: int) -> DataFrame:
-    """Group the fingerprints of ``prints`` (doc_id, print) linked by steps of at most ``radius`` bits.
+def count_near(prints: DataFrame, radius: int, blocks: int | None = None) -> DataFrame:
+    """Number of other rows of ``prints`` (print) within ``radius`` bits of each distinct fingerprint: copied, near_copies.
 
-    Returns per distinct fingerprint (copied) its near_group, the smallest doc_id of the group,
-    and has_near_copy, whether the group has more than one row.
+    Equal fingerprints are compared once, whatever their number. A pair counts in the first
+    table that brings it together.
     """
-    rows = prints.groupBy("print").agg(F.struct(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows")).alias("first"))
-    placed = with_roots(rows, radius)
-    groups = placed.groupBy("root").agg(F.min("first.doc_id").alias("near_group"),
-                                        (F.sum("first.rows") > 1).alias("has_near_copy"))
-    return placed.join(groups, "root").select(F.col("print").alias("copied"), "near_group", "has_near_copy")
+    blocks = blocks or radius + 3
+    counts = prints.groupBy("print").agg(F.count("*").alias("rows"))
+    left = block_tables(counts.select("print"), "print", radius, blocks)
+    right = block_tables(counts.select(F.col("print").alias("other"), F.col("rows").alias("copies")), "other", radius, blocks)
+    differing = left["print"].bitwiseXOR(right["other"])
+    first = F.coalesce(*[F.when(differing.bitwiseAND(F.lit(m).cast("long")) == 0, F.lit(m).cast("long"))
+                         for m in block_fronts(radius, blocks)])
+    near = (F.bit_count(differing) <= radius) & (left["print"] != right["other"]) & (left["front"] == first)
+    found = left.join(right, (left["front"] == right["front"]) & (left["key"] == right["key"]) & near) \
+        .groupBy("print").agg(F.sum("copies").alias("copies"))
+    return counts.join(found, "print", "left").select(
+        F.col("print").alias("copied"), (F.col("rows") - 1 + F.coalesce("copies", F.lit(0))).alias("near_copies"))
 
 
 def with_following(docs: DataFrame) -> DataFrame:
@@ -134,8 +144,8 @@ def compare_edited(docs: DataFrame, radius: int) -> DataFrame:
 
     Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint (16 hex digits),
     near_edited and near_next (share of equal bits, to the edited text and to the next
-    document), has_near_copy (another document within ``radius`` bits) and near_group (the
-    smallest doc_id of all documents linked by such steps), per row of ``docs``. Null texts are empty, repeated rows each get a row in an order fixed by their
+    document), has_near_copy (another document within ``radius`` bits) and near_copies (how
+    many there are), per row of ``docs``. Null texts are empty, repeated rows each get a row in an order fixed by their
     text, a null doc_id comes last, other columns are ignored, no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
@@ -150,14 +160,14 @@ def compare_edited(docs: DataFrame, radius: int) -> DataFrame:
     compared = cut_lineage(prints.withColumn("next", F.lead("text").over(in_order)).where("not guest").select(
         "doc_id", "n_chars", "edited_sha256", F.col("text").alias("print"), "edited", likeness("text", "edited").alias("near_edited"),
         likeness("text", "next").alias("near_next")))
-    groups = near_groups(compared.select("doc_id", "print"), radius)
+    near = count_near(compared.select("print"), radius)
     digits = lambda c: F.lpad(F.lower(F.hex(c)), 16, "0")
-    return compared.join(groups, F.col("print") == F.col("copied")).select(
+    return compared.join(near, F.col("print") == F.col("copied")).select(
         "doc_id", "n_chars", "edited_sha256", digits("print").alias("fingerprint"),
         digits("edited").alias("edited_fingerprint"), "near_edited", "near_next",
-        "has_near_copy", "near_group")
+        (F.col("near_copies") > 0).alias("has_near_copy"), "near_copies")
 
 
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of all documents and of their half-replaced texts, grouped with near copies within three bits."""
+    """Fingerprints of all documents and of their half-replaced texts, and the number of near copies within three bits."""
     return compare_edited(read_table(spark, data_dir, "documents"), radius=3)
