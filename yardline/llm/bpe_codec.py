@@ -11,8 +11,10 @@ exactly those of encoding the whole text.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -20,10 +22,16 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from yardline.llm.corpus import read_table
 
 WINDOW_DOUBLINGS = 4  # the hash covers 2 ** 4 bytes
+# How the vocabulary takes words apart, and the same for words of Latin letters, digits and
+# punctuation. Special tokens begin with "<", so words with it are left out.
+WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+LATIN_TEXT = re.compile(r"[ -;=-~À-ÖØ-öø-ÿ]+")
+LATIN_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[!-/:-@\[-`{-~]+")
 _GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, dtype=np.uint64).astype(np.uint32)
 
 
@@ -50,6 +58,13 @@ class Encoded(NamedTuple):
     count: int
 
 
+
+def join_encoded(ids: Iterable[str], texts: Iterable[str]) -> Encoded:
+    """One encoding of parts that stand apart; parts without tokens add nothing."""
+    joined = " ".join(filter(None, ids))
+    return Encoded(joined, " ".join(filter(None, texts)), joined.count(" ") + 1 if joined else 0)
+
+
 class Chunk(NamedTuple):
     """The encoded whole words of a chunk between its first and last, perhaps partial, word."""
 
@@ -58,35 +73,67 @@ class Chunk(NamedTuple):
     tail: str
 
 
+def splits_latin_words(tokenizer_json: str) -> bool:
+    """Whether a vocabulary lower-cases words and takes them apart as ``LATIN_PARTS`` does."""
+    spec = json.loads(tokenizer_json)
+    steps = lambda part, kinds: [s["type"] for s in (spec[part] or {}).get(kinds, [])]
+    return (steps("normalizer", "normalizers") == ["NFC", "Replace", "Lowercase"]
+            and steps("pre_tokenizer", "pretokenizers") == ["Split", "ByteLevel"]
+            and spec["pre_tokenizer"]["pretokenizers"][0]["pattern"] == {"Regex": WORD_SPLIT}
+            and all("<" in token["content"] for token in spec["added_tokens"]))
+
+
 class ChunkEncoder:
-    """Encodes and decodes texts with a vocabulary that never merges across white space."""
+    """Encodes and decodes texts with a vocabulary that never merges across white space.
+
+    Most words differ only in case and punctuation from one met before. So words in Latin
+    letters are taken apart as the vocabulary does it, and each distinct part is merged once.
+    All other words, and all words of a vocabulary with other rules, go to the library whole.
+    """
 
-    def __init__(self, tokenizer_json: str, mean_size: int = 256, most_words: int = 100_000,
+    def __init__(self, tokenizer_json: str, mean_size: int = 256, most_words: int = 150_000,
                  most_chunks: int = 10_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # The same merges, for parts that are lower-cased and apart already.
+        self.merger = Tokenizer(self.tokenizer.model)
+        self.merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.splits_alike = splits_latin_words(tokenizer_json)
         self.mean_size, self.most_words, self.most_chunks = mean_size, most_words, most_chunks
-        self.words: dict[str, Encoded] = {}
+        # Ids and decoded text of each word or part of one; empty where it has no tokens.
+        self.ids: dict[str, str] = {}
+        self.decoded: dict[str, str] = {}
         self.chunks: dict[bytes, Chunk] = {}
 
+    def _apart(self, text: str) -> list[str]:
+        """The parts of Latin words, and other words whole."""
+        if not self.splits_alike:
+            return text.split(" ")
+        if LATIN_TEXT.fullmatch(text):
+            return LATIN_PARTS.findall(text.lower())
+        return [p for w in text.split(" ") for p in (LATIN_PARTS.findall(w.lower()) if LATIN_TEXT.fullmatch(w) else [w])]
+
     def _learn(self, words: set[str]) -> None:
-        """Encode words not met before."""
-        if new := [w for w in words if w not in self.words]:
-            for word, made in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-                ids = made.ids
-                self.words[word] = Encoded(" ".join(map(str, ids)),
-                                           self.tokenizer.decode(ids, skip_special_tokens=False), len(ids))
+        """Encode and decode words not met before."""
+        new = words.difference(self.ids)
+        latin = [w for w in new if LATIN_TEXT.fullmatch(w)] if self.splits_alike else []
+        for tokenizer, group in ((self.merger, latin), (self.tokenizer, list(new.difference(latin)))):
+            for start in range(0, len(group), 1000):
+                some = group[start:start + 1000]
+                ids = [made.ids for made in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+                self.ids.update(zip(some, [" ".join(map(str, i)) for i in ids], strict=True))
+                self.decoded.update(zip(some, self.tokenizer.decode_batch(ids, skip_special_tokens=False), strict=True))
 
     def _join(self, words: list[str]) -> Encoded:
         """Encoding of words that stand apart."""
-        made = [e for e in map(self.words.__getitem__, words) if e.count]
-        return Encoded(" ".join([e.ids for e in made]), " ".join([e.text for e in made]), sum([e.count for e in made]))
+        return join_encoded(map(self.ids.__getitem__, words), map(self.decoded.__getitem__, words))
 
     def encode(self, texts: list[str]) -> list[Encoded]:
         """Encode and decode each text."""
-        if len(self.words) > self.most_words:
-            self.words.clear()
+        if len(self.ids) > self.most_words:
+            self.ids.clear()
+            self.decoded.clear()
         if len(self.chunks) > self.most_chunks:
             self.chunks.clear()
         cut, fresh = [], {}
@@ -97,27 +144,27 @@ class ChunkEncoder:
             cut.append(pieces)
             for piece in pieces:
                 if piece not in self.chunks and piece not in fresh:
-                    fresh[piece] = piece.decode().replace("\n", " ").split(" ")
-        self._learn({w for words in fresh.values() for w in words[1:-1]})
-        for piece, words in fresh.items():
-            self.chunks[piece] = (Chunk(words[0], self._join(words[1:-1]), words[-1]) if len(words) > 1
-                                  else Chunk(words[0], None, ""))
+                    head, space, rest = piece.decode().replace("\n", " ").partition(" ")
+                    inner, _, tail = rest.rpartition(" ")
+                    fresh[piece] = head, self._apart(inner) if space else None, tail
+        self._learn({w for _, inner, _ in fresh.values() for w in inner or ()})
+        for piece, (head, inner, tail) in fresh.items():
+            self.chunks[piece] = Chunk(head, None if inner is None else self._join(inner), tail)
         # Repair the joins: words that were cut are encoded again as a whole.
-        plans: list[list[str | Encoded]] = []
+        plans: list[list[list[str] | Encoded]] = []
         for pieces in cut:
             plan, open_word = [], ""
             for chunk in map(self.chunks.__getitem__, pieces):
                 open_word += chunk.head
                 if chunk.inner is not None:
-                    plan += [open_word, chunk.inner]
+                    plan += [self._apart(open_word), chunk.inner]
                     open_word = chunk.tail
-            plans.append([*plan, open_word])
-        self._learn({x for plan in plans for x in plan if isinstance(x, str)})
+            plans.append([*plan, self._apart(open_word)])
+        self._learn({w for plan in plans for x in plan if isinstance(x, list) for w in x})
         found = []
         for plan in plans:
-            made = [e for x in plan if (e := self.words[x] if isinstance(x, str) else x).count]
-            found.append(Encoded(" ".join([e.ids for e in made]), " ".join([e.text for e in made]),
-                                 sum([e.count for e in made])))
+            made = [self._join(x) if isinstance(x, list) else x for x in plan]
+            found.append(join_encoded([e.ids for e in made], [e.text for e in made]))
         return found
 
 
