@@ -19,13 +19,16 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from yardline.llm.corpus import read_table
 
+TEXTS_AT_ONCE = 200
 WINDOW_DOUBLINGS = 4  # the hash covers 2 ** 4 bytes
 # How the vocabulary takes words apart, and the same for words of Latin letters, digits and
 # punctuation. Special tokens begin with "<", so words with it are left out.
@@ -186,22 +189,23 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, full: bool = True) -> Dat
     vocabulary = docs.sparkSession.sparkContext.broadcast(tokenizer_json)  # a file of a few MB
     digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>, decoded string" * full
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = chunk_encoder(vocabulary.value)
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.iloc[start:start + 500]
-                made = encoder.encode([t or "" for t in part["text"]])
-                out = {"doc_id": part["doc_id"], "n_tokens": [e.count for e in made],
-                       "ids_sha256": [digest(e.ids) for e in made], "decoded_sha256": [digest(e.text) for e in made]}
+            # Few texts at a time: a batch holds thousands, and each is several times as large while it is encoded.
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                ids, texts = batch.slice(start, TEXTS_AT_ONCE).columns
+                made = encoder.encode([t or "" for t in texts.to_pylist()])
+                out = [ids, [e.count for e in made], [digest(e.ids) for e in made], [digest(e.text) for e in made]]
                 if full:
-                    out |= {"ids": [np.array(e.ids.split(), dtype=np.int32) for e in made],
-                            "decoded": [e.text for e in made]}
-                yield pd.DataFrame(out)
+                    out += [[np.fromstring(e.ids, np.int32, sep=" ") for e in made], [e.text for e in made]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, f.type) for c, f in zip(out, schema, strict=True)], schema=schema)
 
-    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInPandas(
-        encode, schema + ", ids array<int>, decoded string" * full)
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(encode, columns)
 
 
 def _vocabulary(tokenizer_dir: str | None) -> str:
