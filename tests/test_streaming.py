@@ -7,6 +7,7 @@ import uuid
 
 import pytest
 
+from yardline.operators.selection import semi_join_null_safe
 from yardline.schemas import LEAGUE_RESPONSES, TOTALS
 from yardline.session import checkpoint_root
 from yardline.sources import feeds
@@ -120,3 +121,12 @@ def test_stat_names_that_differ_in_case_do_not_stop_a_page(spark):
     row = spark.createDataFrame([(entry,)], "payload string").select(
         feeds.flatten_stat_maps(feeds.parsed()).alias("stats")).first()
     assert row.stats == {"pass_passyds": 9.0, "pass_passtd": 2.0}
+
+
+def test_keys_of_a_merge_are_not_broadcast(spark):
+    """However small they are: their number grows with the stored table."""
+    rows = spark.createDataFrame([(1, "a"), (None, "b"), (2, None)], "week int, member_key string")
+    for how, expected in (("left_semi", {(1, "a"), (None, "b")}), ("left_anti", {(2, None)})):
+        joined = semi_join_null_safe(rows, rows.where("member_key is not null"), rows.columns, how)
+        assert {tuple(r) for r in joined.collect()} == expected
+        assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
