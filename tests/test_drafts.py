@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,6 +95,31 @@ def test_drafts_equal_a_replay_with_all_players(spark, tables, totals, tmp_path)
     assert kept == want
 
 
+def test_raw_tables_are_read_once_and_namesakes_have_one_draft_position_each(spark, tmp_path, monkeypatch):
+    # Players, figures and responses are made up for this test.
+    def store(name, rows, schema):
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    store("roster_seasons", [(s, f"00-{p}", str(p), "Sam Doe", "QB") for s in (2020, 2021) for p in (1, 2)],
+          "season int, gsis_id string, sleeper_id string, display_name string, position string")
+    store("stat_lines", [(i, f"00-{p}", s, 1, yards) for i, (s, p, yards) in enumerate(
+        [(2020, 1, 100), (2020, 2, 300), (2021, 1, 100), (2021, 2, 200)])],
+          "line_id long, gsis_id string, season int, week int, rushing_yards long")
+    store("adp_responses", [(page, "ffc", 2021, page, datetime(2021, 8, 1), "application/json",
+                             f'[{{"name": "Sam Doe", "pos": "QB", "adp": {place}}}]') for page, place in enumerate((5.5, 3.5, 0, 9.5))],
+          "response_id long, source string, season int, page int, fetched_at timestamp, content_type string, payload string")
+    given, draft_pool = [], drafts.draft_pool
+    monkeypatch.setattr(drafts, "draft_pool", lambda *parts: given.extend(parts) or draft_pool(*parts))
+    result = plans.draft_backtest(spark, str(tmp_path))
+    want = {1: (20, 10 / 11), 2: (20, 10 / 11)} | {slot: (0, 30 / 11) for slot in range(3, 13)}
+    got = {r.draft_slot: (r.value_pts, r.adp_pts) for r in result.collect()}
+    assert set(got) == set(want) and all(got[slot] == pytest.approx(want[slot]) for slot in want)
+    values, market, positions = given
+    assert sorted((r.player_id, r.adp) for r in market.collect()) == [("1", 3.5), ("2", 3.5)]
+    raw = [file for part in (values, market, positions, result) for file in part.inputFiles() if str(tmp_path) in file]
+    assert raw == []
+
+
 def test_no_totals(spark, totals):
     none = totals.where("false")
     assert forecast.forecast_totals(none).count() == 0

@@ -62,9 +62,22 @@ def match_adp_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def adp_table(adp_responses: DataFrame, roster_seasons: DataFrame,
               sources: Sequence[str] | None = None) -> DataFrame:
     """The adp rows: latest parseable response per (source, season, page), matched by name."""
-    entries = feeds.adp_entries(adp_responses, sources)
-    matched = match_by_name(entries, build_crosswalk(roster_seasons))
-    return matched.select(
+    return _adp_rows(feeds.adp_entries(adp_responses, sources), build_crosswalk(roster_seasons))
+
+
+def lowest_adp(adp_responses: DataFrame, crosswalk: DataFrame, source: str) -> DataFrame:
+    """The adp rows of ``source``, only the lowest above 0 of each season, name and feed position.
+
+    Entries are reduced before they are matched: a name listed on many pages would otherwise
+    multiply with all its namesakes.
+    """
+    keys = ["source", "season", "full_name", "position"]
+    entries = feeds.adp_entries(adp_responses, [source]).where(F.col("adp") > 0)
+    return _adp_rows(entries.groupBy(*keys).agg(F.min("adp").alias("adp")), crosswalk)
+
+
+def _adp_rows(entries: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    return match_by_name(entries, crosswalk).select(
         "player_id", "position", "adp",
         F.col("season").cast("smallint").alias("season"), "source")
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from yardline.operators import drafts, forecast
 from yardline.operators.identity import attach_position, build_crosswalk
-from yardline.plans.adp import adp_table
-from yardline.plans.rosters import season_positions
+from yardline.plans.adp import lowest_adp
+from yardline.plans.rosters import host_positions
 from yardline.plans.season import season_totals_for, value_totals
-from yardline.session import scratch_folder
+from yardline.session import cut_lineage, scratch_folder
 from yardline.sources.landed import Landed
 
 
@@ -35,9 +35,11 @@ def draft_backtest(spark: SparkSession, data_dir: str, source: str = "ffc", pick
     Every pick is kept under ``picks_path``, by default a new folder of the shared checkpoint folder.
     """
     landed = Landed(spark, data_dir)
-    totals = season_totals_for(landed)
-    values = value_totals(totals, build_crosswalk(landed.roster_seasons))
-    adp = adp_table(landed.adp_responses, landed.roster_seasons, [source])
-    pool = drafts.draft_pool(values, adp, season_positions(landed))
+    # Each of these is used several times below and would be worked out from the raw tables every time.
+    crosswalk = cut_lineage(build_crosswalk(landed.roster_seasons))
+    totals = cut_lineage(season_totals_for(landed))
+    values = cut_lineage(value_totals(totals, crosswalk).select("season", "player_id", "vor"))
+    adp = cut_lineage(lowest_adp(landed.adp_responses, crosswalk, source))
+    pool = drafts.draft_pool(values, adp, host_positions(crosswalk))
     picks = draft_picks(pool, picks_path or scratch_folder(spark, "draft-picks"))
     return drafts.compare_drafts(picks, totals, drafts.drafted_seasons(values, adp))
